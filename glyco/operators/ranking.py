@@ -100,6 +100,8 @@ def roc_curve(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame
     points are renumbered with the bucketed running sum, so no step needs
     all points of a group in one task.
     """
+    if not by:
+        return roc_curve(df.withColumn("_all", F.lit(0)), ["_all"], score, label).drop("_all")
     pts = roc_points(df, by, score, label)
     start = pts.select(*by, "positives", "negatives", "n_points").dropDuplicates(by).select(
         *by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("idx"),

@@ -78,3 +78,48 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_output_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED_FLAG = "glyco.library.shipped"
+
+
+def _local_path(uri: str) -> str | None:
+    """The local filesystem path of a ``file:`` or scheme-less location."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    return uri if "://" not in uri and ":" not in uri.split("/")[0] else None
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run Python in tasks (``mapInPandas``) need the package on the
+    executors. A zip of it is written once per session under the work root
+    (shared storage on a cluster) and registered with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import io
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = os.path.join(work_root(spark), "lib", uuid.uuid4().hex, "glyco.zip")
+    local = _local_path(target)
+    if local is not None:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(buf.getvalue())
+    else:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_FLAG, "true")
