@@ -1,8 +1,7 @@
 """Intake submissions: collapse re-delivered copies and parse form text.
 
 Rows that share a ``submission_id`` are copies of one upload, so a single
-hash aggregation on the key (with map-side partial aggregation) collapses
-them. Only the columns a job needs are carried through that shuffle: the
+aggregation on the key (with map-side partial aggregation) collapses them. Only the columns a job needs are carried through that shuffle: the
 free-text ``notes`` column never is unless asked for.
 """
 
@@ -20,14 +19,20 @@ RECORD_FIELDS = ("gender", "email", *MEASURES, *COUNTS)
 
 
 def distinct_submissions(intake: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per submission_id, keeping ``columns`` (default: all)."""
+    """One row per submission_id, keeping ``columns`` (default: all).
+
+    Rows sharing a submission_id are copies of one upload; an aggregation
+    keyed on the id keeps one of them, partially aggregated before the
+    shuffle so a heavily re-sent id is collapsed map-side. (Keyed on the id
+    alone this measured faster than a distinct over all kept text columns.)
+    """
     cols = columns or intake.columns
     if "submission_id" not in cols:
         cols = ["submission_id", *cols]
     return intake.select(*cols).dropDuplicates(["submission_id"])
 
 
-def lenient_fields(src: DataFrame | None = None) -> dict[str, Column]:
+def lenient_fields() -> dict[str, Column]:
     """Typed intake fields: an unparsable number becomes 0.
 
     Age and pregnancies truncate toward zero; a male submitter (lower-cased,

@@ -98,7 +98,7 @@ class LogisticFit:
 
 def fit_logistic(df: DataFrame, names: list[str], label: str, c: float = 1.0,
                  balanced: bool = True, standardize: bool = True, weight: str | None = None,
-                 max_iter: int = 1000, tol: float = 1e-10) -> LogisticFit:
+                 max_iter: int = 500, tol: float = 1e-8) -> LogisticFit:
     """L2 logistic regression minimising sum(w*logloss) + ||beta||^2/(2C).
 
     ``c = inf`` fits without penalty. ``weight`` names an existing row

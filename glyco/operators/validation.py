@@ -14,7 +14,7 @@ from glyco.functions import rules
 FIELDS = ("gender", "glucose", "insulin", "bmi", "blood_pressure", "age", "pregnancies")
 
 
-def _cols(df: DataFrame | None = None) -> dict[str, Column]:
+def _cols() -> dict[str, Column]:
     return {f: F.col(f) for f in FIELDS}
 
 

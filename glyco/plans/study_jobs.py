@@ -8,6 +8,8 @@ score table and reduces it with the metric operators. Results are long
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +80,16 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold_scores(feats: DataFrame, folds: int) -> DataFrame:
     """Out-of-fold domain and stacked scores for every row."""
-    parts = []
-    for k in range(folds):
+    def one_fold(k: int) -> DataFrame:
         train = feats.filter(F.col("fold") != k)
         test = feats.filter(F.col("fold") == k)
         models, stacker = _train_stack(train)
-        parts.append(_score_stack(test, models, stacker).select(
-            "patient_id", "fold", LABEL, "lab_risk", "physical_risk", "demographic_risk", "p"))
+        return _score_stack(test, models, stacker).select(
+            "patient_id", "fold", LABEL, "lab_risk", "physical_risk", "demographic_risk", "p")
+
+    # Folds are independent fits; run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(one_fold, range(folds)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -118,19 +123,23 @@ def refit_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     stacker per fold, and report AUC, Brier, calibration error and a paired
     t-test of the per-fold AUC against the full stack."""
     feats = splits.assign_folds(_prepared_features(spark, data_dir), "patient_id", LABEL, FOLDS, SEED).cache()
-    per_fold = []
-    for k in range(FOLDS):
+    def one_fold(k: int) -> list[DataFrame]:
         train = feats.filter(F.col("fold") != k)
         test = feats.filter(F.col("fold") == k)
         models = dm.fit_domains(train, LABEL)
         tr = dm.score_with(train, models).cache()
         te = dm.score_with(test, models).cache()
+        out = []
         for name, keep in SUBSETS.items():
             zeroed = {f"{d}_risk": (F.col(f"{d}_risk") if d in keep else F.lit(0.0)) for d in DOMAINS}
             stacker = dm.fit_stacker(tr.withColumns(zeroed), LABEL)
-            per_fold.append(te.withColumns(zeroed).select(
+            out.append(te.withColumns(zeroed).select(
                 F.lit(name).alias("subset"), F.lit(k).alias("fold"), LABEL,
                 stacker.probability().alias("p")))
+        return out
+
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        per_fold = [df for dfs in pool.map(one_fold, range(FOLDS)) for df in dfs]
     scored = per_fold[0]
     for p in per_fold[1:]:
         scored = scored.unionByName(p)
