@@ -94,26 +94,40 @@ def read_cohort_csv(spark: SparkSession, path: str, header: bool = True,
     With a header the columns are taken by name (and later resolved through
     aliases); without one, ``names`` supplies them in file order. Values are
     read as text and coerced by the preparation step, so a stray word does
-    not fail the scan.
+    not fail the scan. An input without data rows is an error.
     """
     if header:
         df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-        return df.toDF(*[c.strip() for c in df.columns])
-    if not names:
-        raise ValueError("a headerless cohort file needs column names")
-    schema = _schema(*[(n, S) for n in names])
-    return spark.read.option("header", "false").schema(schema).csv(path)
+        df = df.toDF(*[c.strip() for c in df.columns])
+    else:
+        if not names:
+            raise ValueError("a headerless cohort file needs column names")
+        schema = _schema(*[(n, S) for n in names])
+        df = spark.read.option("header", "false").schema(schema).csv(path)
+    return _require_rows(df, path)
 
 
 def read_intake_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read intake form submissions exported as CSV, every field as text.
 
     Header names are trimmed; the read stops with an error when a result
-    column is missing, because a merge could not write its results back.
+    column is missing, because a merge could not write its results back,
+    and when the input has no data rows.
     """
     df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
     df = df.toDF(*[c.strip() for c in df.columns])
     missing = [c for c in RESULT_FIELDS if c not in df.columns]
     if missing:
         raise ValueError(f"intake table lacks result columns: {missing}")
+    return _require_rows(df, path)
+
+
+def _require_rows(df: DataFrame, path: str) -> DataFrame:
+    """Stop on an input with no data rows.
+
+    ``isEmpty`` runs a one-row limit, which reads only until the first row
+    is found, not the whole input.
+    """
+    if df.isEmpty():
+        raise ValueError(f"no data rows in {path}")
     return df
