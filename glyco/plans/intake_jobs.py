@@ -136,29 +136,36 @@ def merge_results(intake: DataFrame, models) -> DataFrame:
     Pending rows get the assessed risk as text with 4 decimals ('-1.0000'
     when rejected), the dominant domain ('' when rejected) and the
     explanation. Other rows keep their cells, so a rerun over the
-    snapshot changes nothing. Only pending rows are assessed; the results
-    are joined back on the submission key.
+    snapshot changes nothing.
+
+    The assessment is a per-row projection, so the merge is one too: each
+    snapshot row carries its raw cells (under temporary names) beside its
+    typed fields and its assessment, and a pending row's result cells are
+    replaced in place. No join sends the wide table (free-text notes
+    included) through a second shuffle.
     """
     missing = [c for c in RESULT_FIELDS if c not in intake.columns]
     if missing:
         raise ValueError(f"intake table lacks result columns: {missing}")
     columns = intake.columns
-    snapshot = intake_ops.distinct_submissions(intake)
+    raw = {c: f"_raw_{c}" for c in columns}
     fields = intake_ops.lenient_fields()
-    pending = snapshot.filter(is_pending()).select(
-        "submission_id", *[fields[f].alias(f) for f in assess_ops.FIELDS])
-    assessed = assess_ops.assess(pending, models, keep=list(assess_ops.FIELDS))
-    results = assessed.select(
-        "submission_id",
-        F.format_string("%.4f", F.col("final_risk")).alias("_risk"),
-        F.coalesce(F.col("dominant"), F.lit("")).alias("_dominant"),
-        reports.explanation_column().alias("_explanation"))
-    filled = {"final_risk": "_risk", "dominant_agent": "_dominant", "explanation": "_explanation"}
-    merged = snapshot.join(results, "submission_id", "left")
-    return merged.select(
-        *[F.coalesce(F.col(filled[c]), F.col(c)).alias(c) if c in filled else F.col(c)
+    staged = intake_ops.distinct_submissions(intake).select(
+        *[F.col(c).alias(raw[c]) for c in columns], is_pending().alias("_pending"),
+        *[fields[f].alias(f) for f in assess_ops.FIELDS])
+    assessed = assess_ops.assess(
+        staged, models, key=raw["submission_id"],
+        keep=[*[raw[c] for c in columns if c != "submission_id"], "_pending", *assess_ops.FIELDS])
+    fills = {
+        "final_risk": F.format_string("%.4f", F.col("final_risk")),
+        "dominant_agent": F.coalesce(F.col("dominant"), F.lit("")),
+        "explanation": reports.explanation_column(),
+    }
+    pending = F.col("_pending")
+    return assessed.select(
+        *[(F.when(pending, fills[c]).otherwise(F.col(raw[c])) if c in fills else F.col(raw[c])).alias(c)
           for c in columns],
-        F.col("_risk").isNotNull().alias("_processed"))
+        pending.alias("_processed"))
 
 
 def nightly_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
