@@ -5,6 +5,11 @@ in one task. Instead, rows are placed in range buckets of the score; bucket
 totals (at most groups x buckets rows) give each bucket its offset, and the
 running sum inside a bucket is a window partitioned by (group, bucket).
 The result is exact and every task holds one bucket's rows.
+
+Buckets are fine (65,536 over the value range) so that a score
+distribution packed into a narrow band still spreads over many tasks: risks
+rounded to 4 places put at most one distinct value in a bucket, and the
+bucket totals stay a small table (groups x buckets rows).
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+DEFAULT_BUCKETS = 1 << 16
 
 
 def _bucket(x: Column, lo: float, hi: float, buckets: int) -> Column:
