@@ -249,9 +249,24 @@ SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
 
 
+# Largest sample whose picked keys are broadcast to the semi join (8-byte
+# keys: a few MB); larger samples use a shuffled semi join.
+BROADCAST_SAMPLE_KEYS = 1_000_000
+
+
 def sample_rows(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,
                 seed: int = SAMPLE_SEED) -> DataFrame:
-    """Seeded sample of exactly min(n, rows) distinct submissions."""
+    """Seeded sample of exactly min(n, rows) distinct submissions.
+
+    The n ids with the smallest seeded hashes are picked from the distinct
+    ids alone, so only the key column is shuffled and the final top-n merge
+    holds keys, not wide rows. The picked rows are then fetched with a semi
+    join on the id (the key list is broadcast while n is small, a bound set
+    by the caller's n, not by the data) and their copies collapsed.
+    """
     from glyco.operators.splits import sample_rows as sample
-    distinct = intake_ops.distinct_submissions(read_table(spark, data_dir, "intake_submissions"))
-    return sample(distinct, "submission_id", n, seed)
+    intake = read_table(spark, data_dir, "intake_submissions")
+    keys = sample(intake.select("submission_id").distinct(), "submission_id", n, seed)
+    if n <= BROADCAST_SAMPLE_KEYS:
+        keys = F.broadcast(keys)
+    return intake_ops.distinct_submissions(intake.join(keys, "submission_id", "left_semi"))

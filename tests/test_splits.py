@@ -42,3 +42,29 @@ def test_sample_exact_and_seeded(spark):
     b = [r["patient_id"] for r in splits.sample_rows(df.repartition(4), "patient_id", 50, 42).collect()]
     assert len(set(a)) == 50 and sorted(a) == sorted(b)
     assert splits.sample_rows(df, "patient_id", 10_000, 42).count() == 503
+
+
+def _brute_force_sample(folder: str, n: int, seed: int) -> list[tuple]:
+    """The n distinct intake rows with the smallest seeded hash, by hand."""
+    import hashlib
+    import os
+
+    import pandas as pd
+
+    pdf = pd.read_parquet(os.path.join(folder, "intake_submissions.parquet")).drop_duplicates()
+    h = pdf["submission_id"].map(
+        lambda k: int(hashlib.md5(f"{seed}:{k}".encode()).hexdigest()[:8], 16))
+    picked = pdf.assign(_h=h).sort_values(["_h", "submission_id"]).head(n).drop(columns="_h")
+    return sorted(tuple(None if pd.isna(v) else v for v in r) for r in picked.itertuples(index=False))
+
+
+def test_sample_job_matches_brute_force_on_odd_rows(spark, odd_dir):
+    from glyco.plans import intake_jobs
+
+    for n in (1, 37, 10**7):
+        got = intake_jobs.sample_rows(spark, odd_dir, n=n, seed=7)
+        rows = sorted(tuple(v for v in r) for r in got.collect())
+        want = _brute_force_sample(odd_dir, n, 7)
+        assert len(rows) == len(want) == min(n, len(want))
+        assert [r[0] for r in rows] == [r[0] for r in want]
+        assert len({r[0] for r in rows}) == len(rows)
