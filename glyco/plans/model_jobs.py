@@ -224,7 +224,12 @@ def train_and_score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save fitted logistic and boosted domain models, reload them, and
-    compare every patient's scores before and after."""
+    compare every patient's scores before and after.
+
+    Both sets of scores are computed on the same rows in one pass (the
+    reloaded models score the rows the saved ones already scored), so the
+    comparison needs no join on the patient key.
+    """
     feats = prepared_features(spark, data_dir)
     result = []
     for kind, presets in (("logistic", None), ("boosted", QUICK_BOOSTED)):
@@ -232,12 +237,12 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         store = new_output_dir(spark, f"roundtrip_{kind}")
         dm.save_models(spark, models, store)
         loaded = dm.load_models(spark, store)
-        before = dm.score_with(feats.select("patient_id", *sum((m.names for m in models.values()), [])), models)
-        after = dm.score_with(feats.select("patient_id", *sum((m.names for m in models.values()), [])), loaded)
-        joined = before.select("patient_id", *[F.col(f"{d}_risk").alias(f"b_{d}") for d in DOMAINS]).join(
-            after.select("patient_id", *[F.col(f"{d}_risk").alias(f"a_{d}") for d in DOMAINS]), "patient_id")
-        diffs = joined.agg(*[F.max(F.abs(F.col(f"b_{d}") - F.col(f"a_{d}"))).alias(d) for d in DOMAINS],
-                           F.count(F.lit(1)).alias("n")).first()
+        inputs = list(dict.fromkeys(n for m in models.values() for n in m.names))
+        before = dm.score_with(feats.select("patient_id", *inputs), models).withColumnsRenamed(
+            {f"{d}_risk": f"b_{d}" for d in DOMAINS})
+        both = dm.score_with(before, loaded)
+        diffs = both.agg(*[F.max(F.abs(F.col(f"b_{d}") - F.col(f"{d}_risk"))).alias(d) for d in DOMAINS],
+                         F.count(F.lit(1)).alias("n")).first()
         for d in DOMAINS:
             result.append((kind, d, int(diffs["n"]), float(diffs[d]), float(diffs[d]) == 0.0))
     return spark.createDataFrame(result, "kind STRING, domain STRING, rows BIGINT, max_abs_diff DOUBLE, "
