@@ -71,3 +71,38 @@ def test_assessment_plan_is_narrow(spark, small_dir):
 def test_scan_prunes_unused_columns(spark, small_dir):
     plan = intake_jobs.risk_band_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "notes" not in plan and "submitted_at" not in plan
+
+
+def _blank(v) -> bool:
+    return v is None or str(v).strip() == ""
+
+
+def test_batch_merge_fills_pending_rows_with_the_assessment(spark, odd_dir):
+    raw = {r["submission_id"]: r for r in
+           read_table(spark, odd_dir, "intake_submissions").distinct().collect()}
+    merged = {r["submission_id"]: r for r in intake_jobs.nightly_batch_merge(spark, odd_dir).collect()}
+    assessed = {r["submission_id"]: r for r in intake_jobs.assess_patients(spark, odd_dir).collect()}
+    explained = {r["submission_id"]: r["explanation"] for r in
+                 intake_jobs.explanation_text(spark, odd_dir).collect()}
+    assert sorted(merged) == sorted(raw)
+    pending = [k for k, r in raw.items()
+               if all(_blank(r[c]) for c in ("final_risk", "dominant_agent", "explanation"))]
+    assert 0 < len(pending) < len(raw)
+    for k, r in merged.items():
+        if k in pending:
+            a = assessed[k]
+            assert r["final_risk"] == f"{a['final_risk']:.4f}"
+            assert r["dominant_agent"] == (a["dominant"] or "")
+            assert r["explanation"] == explained[k]
+        else:
+            for c in ("final_risk", "dominant_agent", "explanation"):
+                assert r[c] == raw[k][c]
+        for c in ("gender", "email", "glucose", "notes", "received_at"):
+            assert r[c] == raw[k][c]
+
+
+def test_batch_merge_plan_has_no_join(spark, odd_dir):
+    merged = intake_jobs.merge_results(read_table(spark, odd_dir, "intake_submissions"),
+                                       frozen_models(spark, odd_dir))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
