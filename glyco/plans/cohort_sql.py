@@ -373,6 +373,40 @@ WITH {PREPARED_COHORT_CTE}
 SELECT * FROM prepared
 """
 
+# Seeded stratified splits of the prepared cohort with the jobs' defaults
+# (seed 42, test fraction 0.3, five folds). The row hash is the first 8 hex
+# digits of md5('<seed>:<patient_id>'); rows rank within their class by
+# (hash, patient_id). The test set takes ceil(0.3 * N) rows, shared among
+# classes by the largest remainder of 0.3 * class size (ties to the smaller
+# label text); folds are (rank - 1) mod 5.
+SEEDED_RANKS_CTE = f"""{PREPARED_COHORT_CTE},
+hashed AS (
+  SELECT patient_id, outcome,
+         CAST('0x' || substr(md5('42:' || CAST(patient_id AS VARCHAR)), 1, 8) AS BIGINT) AS h
+  FROM prepared),
+ranked AS (
+  SELECT patient_id, outcome, row_number() OVER (PARTITION BY outcome ORDER BY h, patient_id) AS rnk
+  FROM hashed)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {SEEDED_RANKS_CTE},
+sizes AS (SELECT outcome, count(*) AS n, 0.3 * count(*) AS share, floor(0.3 * count(*)) AS base
+          FROM prepared GROUP BY outcome),
+extra AS (SELECT CAST(ceil(sum(share)) - sum(base) AS BIGINT) AS left_over FROM sizes),
+ordered AS (SELECT outcome, base,
+                   row_number() OVER (ORDER BY share - base DESC, CAST(outcome AS VARCHAR)) AS pos
+            FROM sizes),
+quotas AS (SELECT outcome, base + CASE WHEN pos <= (SELECT left_over FROM extra) THEN 1 ELSE 0 END AS quota
+           FROM ordered)
+SELECT r.patient_id, r.outcome, CASE WHEN r.rnk <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quotas q USING (outcome)
+"""
+
+ASSIGN_FOLDS_SQL = f"""
+WITH {SEEDED_RANKS_CTE}
+SELECT patient_id, outcome, CAST((rnk - 1) % 5 AS INTEGER) AS fold FROM ranked
+"""
+
 HARMONIZED_SURVEY_CTE = """
 joined AS (
   SELECT d.SEQN AS seqn, d.RIDAGEYR AS age, d.RIAGENDR AS gender, e.BMXBMI AS bmi, e.BPXSY1 AS blood_pressure,
@@ -542,6 +576,8 @@ ORACLES = {
     "demographic_features": DEMOGRAPHIC_FEATURES_SQL,
     "standardize": STANDARDIZE_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "assign_folds": ASSIGN_FOLDS_SQL,
     "linear_attribution": LINEAR_ATTRIBUTION_SQL,
     "attribution_summary": ATTRIBUTION_SUMMARY_SQL,
 }
