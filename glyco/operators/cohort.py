@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glyco.session import materialize
+
 # Survey candidates per harmonised field, in priority order. The first
 # candidate present in a table's schema is used for every row.
 SURVEY_CANDIDATES: dict[str, tuple[str, tuple[str, ...]]] = {
@@ -129,12 +131,18 @@ def harmonize_survey(demographics: DataFrame, examination: DataFrame, labs: Data
     Order matters and is kept: label (on raw glucose), proxy, unit
     normalisation (on all joined rows), eligibility filter, then median
     imputation over the kept rows.
+
+    The joined, labelled rows feed three passes (the unit check, the
+    imputation medians and the output), so they are written once as a
+    table under the work folder; each pass reads that table instead of
+    redoing the three shuffle joins.
     """
     j = survey_sides(demographics, examination, labs, questionnaire)
     j = j.select(
         "seqn", "gender", F.lit(0.0).alias("pregnancies"), "glucose", "blood_pressure",
         F.lit(0.0).alias("skin_thickness"), "insulin", "bmi", F.col("hba1c").alias("pedigree"),
         "age", "hba1c", survey_label(F.col("self_report"), F.col("hba1c"), F.col("glucose")).alias("outcome"))
+    j = materialize(j, j.sparkSession, "survey_labelled")
     j = normalize_glucose_units(j)
     kept = j.filter((F.col("bmi") > 0) & (F.col("age") >= ADULT_AGE)
                     & ((F.col("glucose") > 0) | (F.col("hba1c") > 0)))
