@@ -21,17 +21,20 @@ RECORD_FIELDS = ("gender", "email", *MEASURES, *COUNTS)
 def distinct_submissions(intake: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per submission_id, keeping ``columns`` (default: all).
 
-    Rows sharing a submission_id are exact copies of one re-delivered
-    upload, so a distinct over the kept columns collapses them. It plans as
-    a hash aggregation with a map-side partial step, so a heavily re-sent id
-    is collapsed before the shuffle. A distinct keyed on the id alone would
-    plan as a sort aggregation (its ``first`` buffers are strings), which
-    sorts every row twice and measured about 1.7 times slower.
+    Rows sharing a submission_id are copies of one upload; an aggregation
+    keyed on the id keeps one of them, partially aggregated before the
+    shuffle so a heavily re-sent id is collapsed map-side. Its ``first``
+    buffers are strings, so it plans as a sort aggregation, which spills
+    gracefully. A distinct over all kept columns (a hash aggregation) is
+    faster on its own, but it fuses with the long assessment and report
+    projections that follow into one generated function, and the report
+    jobs then ran about twice as slowly; keyed on the id, those
+    projections get code of their own.
     """
     cols = columns or intake.columns
     if "submission_id" not in cols:
         cols = ["submission_id", *cols]
-    return intake.select(*cols).distinct()
+    return intake.select(*cols).dropDuplicates(["submission_id"])
 
 
 def lenient_fields() -> dict[str, Column]:
