@@ -97,3 +97,35 @@ def test_jackknife_acceleration_matches_leave_one_out(spark):
     num = sum((mean - t) ** 3 for t in thetas)
     den = 6 * sum((mean - t) ** 2 for t in thetas) ** 1.5
     assert got == pytest.approx(num / den, rel=1e-6)
+
+
+def test_bca_interval_matches_hand_computation(spark):
+    import numpy as np
+    from statistics import NormalDist
+
+    data = _rows(seed=11, n=500)
+    df = spark.createDataFrame(data, "g STRING, p DOUBLE, y INT")
+    got = {r["g"]: r for r in bootstrap.bootstrap_auc_bca(df, ["g"], "p", "y", replicates=300, seed=3).collect()}
+    reps: dict[str, list[float]] = {}
+    for r in bootstrap.replicate_aucs(df, ["g"], "p", "y", 300, 3).collect():
+        if r["auc"] is not None:
+            reps.setdefault(r["g"], []).append(r["auc"])
+    accel = {r["g"]: r["acceleration"] for r in bootstrap.jackknife_acceleration(df, ["g"], "p", "y").collect()}
+    nd = NormalDist()
+    assert set(got) == {"a", "b"}
+    for g in ("a", "b"):
+        theta = _brute_auc([(p, y) for gg, p, y in data if gg == g])
+        assert got[g]["auc"] == pytest.approx(theta, rel=1e-12)
+        values = np.array(reps[g])
+        share = ((values < theta).sum() + (values == theta).sum() / 2.0) / len(values)
+        z0, a = nd.inv_cdf(share), accel[g] or 0.0
+        levels = [nd.cdf(z0 + (z0 + z) / (1 - a * (z0 + z))) for z in (nd.inv_cdf(0.025), nd.inv_cdf(0.975))]
+        lo, hi = np.percentile(values, [100 * levels[0], 100 * levels[1]])
+        assert got[g]["lower"] == pytest.approx(lo, rel=1e-9)
+        assert got[g]["upper"] == pytest.approx(hi, rel=1e-9)
+        assert got[g]["lower"] <= theta <= got[g]["upper"]
+    again = {r["g"]: r for r in bootstrap.bootstrap_auc_bca(df.repartition(4), ["g"], "p", "y",
+                                                              replicates=300, seed=3).collect()}
+    for g in ("a", "b"):
+        assert again[g]["lower"] == pytest.approx(got[g]["lower"])
+        assert again[g]["upper"] == pytest.approx(got[g]["upper"])
