@@ -3,12 +3,17 @@ transfer to the survey cohort, clinical utility and the metrics summary.
 
 Each study trains on whole tables with MLlib, scores once into a cached
 score table and reduces it with the metric operators. Results are long
-(metric, value) tables or small per-variant tables.
+(metric, value) tables or small per-variant tables. A study releases the
+tables it cached when it finishes (a lazy result is written under the work
+folder first), so a session that runs many studies does not keep their
+intermediate tables in executor memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +25,7 @@ from glyco.operators.bootstrap import bootstrap_auc
 from glyco.operators.significance import paired_ttest
 from glyco.operators.training import BoostedPreset
 from glyco.plans.common import cohort
+from glyco.session import materialize
 from glyco.sources.model_table import DOMAINS
 
 LABEL = "outcome"
@@ -28,16 +34,35 @@ FOLDS = 5
 STUDY_REPLICATES = 200
 
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def _study_cache() -> Iterator[Keep]:
+    """``keep(df)`` caches ``df`` for the study; all are released on exit."""
+    frames: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        frames.append(df.cache())
+        return df
+
+    try:
+        yield keep
+    finally:
+        for f in frames:
+            f.unpersist()
+
+
 def _long(spark: SparkSession, rows: list[tuple[str, str, float | None]]) -> DataFrame:
     return spark.createDataFrame([(s, m, None if v is None else float(v)) for s, m, v in rows],
                                  "section STRING, metric STRING, value DOUBLE")
 
 
-def _prepared_features(spark: SparkSession, data_dir: str, internal_only: bool = False) -> DataFrame:
+def _prepared_features(spark: SparkSession, data_dir: str, keep: Keep, internal_only: bool = False) -> DataFrame:
     prepared = cohort_ops.prepare_training_cohort(cohort(spark, data_dir))
     if internal_only:
         prepared = prepared.filter(F.col("cohort") == "internal")
-    return dm.feature_table(prepared, ["patient_id", "cohort", LABEL]).cache()
+    return keep(dm.feature_table(prepared, ["patient_id", "cohort", LABEL]))
 
 
 def _train_stack(train: DataFrame) -> tuple[dict, training.LogisticFit]:
@@ -68,13 +93,14 @@ def _metric_rows(section: str, scored: DataFrame, score: str = "p", threshold: f
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """70/30 split; train domains and stacker on 70%, report classification
     metrics, AUC and a bootstrap interval on the 30% holdout."""
-    feats = _prepared_features(spark, data_dir)
-    split = splits.holdout_split(feats, "patient_id", LABEL, 0.3, SEED).cache()
-    models, stacker = _train_stack(split.filter(F.col("split") == "train"))
-    test = _score_stack(split.filter(F.col("split") == "test"), models, stacker).cache()
-    rows = _metric_rows("holdout", test)
-    ci = bootstrap_auc(test, [], "p", LABEL, STUDY_REPLICATES, SEED).first()
-    rows += [("holdout", "auc_lower", ci["lower"]), ("holdout", "auc_upper", ci["upper"])]
+    with _study_cache() as keep:
+        feats = _prepared_features(spark, data_dir, keep)
+        split = keep(splits.holdout_split(feats, "patient_id", LABEL, 0.3, SEED))
+        models, stacker = _train_stack(split.filter(F.col("split") == "train"))
+        test = keep(_score_stack(split.filter(F.col("split") == "test"), models, stacker))
+        rows = _metric_rows("holdout", test)
+        ci = bootstrap_auc(test, [], "p", LABEL, STUDY_REPLICATES, SEED).first()
+        rows += [("holdout", "auc_lower", ci["lower"]), ("holdout", "auc_upper", ci["upper"])]
     return _long(spark, rows)
 
 
@@ -99,15 +125,18 @@ def _fold_scores(feats: DataFrame, folds: int) -> DataFrame:
 def cv_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit per fold; AUC per fold for the stack and each domain, with the
     mean and population sd across folds."""
-    feats = splits.assign_folds(_prepared_features(spark, data_dir), "patient_id", LABEL, FOLDS, SEED).cache()
-    scored = _fold_scores(feats, FOLDS).cache()
-    long = ranking.long_scores(scored, ["fold"], LABEL, {
-        "stack": F.col("p"), "lab": F.col("lab_risk"), "physical": F.col("physical_risk"),
-        "demographic": F.col("demographic_risk")})
-    aucs = ranking.roc_auc(long, ["fold", "score"], "value", LABEL)
-    summary = aucs.groupBy("score").agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("sd_auc"))
-    return aucs.join(summary, "score").select(
-        F.col("score").alias("model"), F.col("fold").cast("int"), "auc", "mean_auc", "sd_auc")
+    with _study_cache() as keep:
+        feats = keep(splits.assign_folds(_prepared_features(spark, data_dir, keep), "patient_id", LABEL,
+                                         FOLDS, SEED))
+        scored = keep(_fold_scores(feats, FOLDS))
+        long = ranking.long_scores(scored, ["fold"], LABEL, {
+            "stack": F.col("p"), "lab": F.col("lab_risk"), "physical": F.col("physical_risk"),
+            "demographic": F.col("demographic_risk")})
+        aucs = ranking.roc_auc(long, ["fold", "score"], "value", LABEL)
+        summary = aucs.groupBy("score").agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("sd_auc"))
+        return materialize(aucs.join(summary, "score").select(
+            F.col("score").alias("model"), F.col("fold").cast("int"), "auc", "mean_auc", "sd_auc"),
+            spark, "cv_stability")
 
 
 SUBSETS = {
@@ -122,37 +151,41 @@ def refit_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each non-empty domain subset: zero the other scores, refit the
     stacker per fold, and report AUC, Brier, calibration error and a paired
     t-test of the per-fold AUC against the full stack."""
-    feats = splits.assign_folds(_prepared_features(spark, data_dir), "patient_id", LABEL, FOLDS, SEED).cache()
-    def one_fold(k: int) -> list[DataFrame]:
-        train = feats.filter(F.col("fold") != k)
-        test = feats.filter(F.col("fold") == k)
-        models = dm.fit_domains(train, LABEL)
-        tr = dm.score_with(train, models).cache()
-        te = dm.score_with(test, models).cache()
-        out = []
-        for name, keep in SUBSETS.items():
-            zeroed = {f"{d}_risk": (F.col(f"{d}_risk") if d in keep else F.lit(0.0)) for d in DOMAINS}
-            stacker = dm.fit_stacker(tr.withColumns(zeroed), LABEL)
-            out.append(te.withColumns(zeroed).select(
-                F.lit(name).alias("subset"), F.lit(k).alias("fold"), LABEL,
-                stacker.probability().alias("p")))
-        return out
-
-    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        per_fold = [df for dfs in pool.map(one_fold, range(FOLDS)) for df in dfs]
-    scored = per_fold[0]
-    for p in per_fold[1:]:
-        scored = scored.unionByName(p)
-    scored = scored.cache()
-    aucs = ranking.roc_auc(scored, ["subset", "fold"], "p", LABEL)
-    full = aucs.filter(F.col("subset") == "full").select("fold", F.col("auc").alias("full_auc"))
-    diffs = aucs.join(full, "fold").select("subset", (F.col("auc") - F.col("full_auc")).alias("d"))
-    tests = paired_ttest(diffs, ["subset"], "d", FOLDS)
-    summary = aucs.groupBy("subset").agg(F.avg("auc").alias("mean_auc"))
-    brier = metrics.brier_score(scored, ["subset"], "p", LABEL).select("subset", "brier")
-    ece = metrics.calibration_error(scored, ["subset"], "p", LABEL).select("subset", "ece")
-    return (summary.join(brier, "subset").join(ece, "subset").join(tests, "subset")
-            .select("subset", "mean_auc", "brier", "ece", "mean_diff", "t", "p", "marker"))
+    with _study_cache() as keep:
+        feats = keep(splits.assign_folds(_prepared_features(spark, data_dir, keep), "patient_id", LABEL,
+                                         FOLDS, SEED))
+
+        def one_fold(k: int) -> list[DataFrame]:
+            train = feats.filter(F.col("fold") != k)
+            test = feats.filter(F.col("fold") == k)
+            models = dm.fit_domains(train, LABEL)
+            tr = keep(dm.score_with(train, models))
+            te = keep(dm.score_with(test, models))
+            out = []
+            for name, used in SUBSETS.items():
+                zeroed = {f"{d}_risk": (F.col(f"{d}_risk") if d in used else F.lit(0.0)) for d in DOMAINS}
+                stacker = dm.fit_stacker(tr.withColumns(zeroed), LABEL)
+                out.append(te.withColumns(zeroed).select(
+                    F.lit(name).alias("subset"), F.lit(k).alias("fold"), LABEL,
+                    stacker.probability().alias("p")))
+            return out
+
+        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+            per_fold = [df for dfs in pool.map(one_fold, range(FOLDS)) for df in dfs]
+        scored = per_fold[0]
+        for p in per_fold[1:]:
+            scored = scored.unionByName(p)
+        scored = keep(scored)
+        aucs = ranking.roc_auc(scored, ["subset", "fold"], "p", LABEL)
+        full = aucs.filter(F.col("subset") == "full").select("fold", F.col("auc").alias("full_auc"))
+        diffs = aucs.join(full, "fold").select("subset", (F.col("auc") - F.col("full_auc")).alias("d"))
+        tests = paired_ttest(diffs, ["subset"], "d", FOLDS)
+        summary = aucs.groupBy("subset").agg(F.avg("auc").alias("mean_auc"))
+        brier = metrics.brier_score(scored, ["subset"], "p", LABEL).select("subset", "brier")
+        ece = metrics.calibration_error(scored, ["subset"], "p", LABEL).select("subset", "ece")
+        return materialize(summary.join(brier, "subset").join(ece, "subset").join(tests, "subset")
+                           .select("subset", "mean_auc", "brier", "ece", "mean_diff", "t", "p", "marker"),
+                           spark, "refit_ablation")
 
 
 FUSION = {"lab": 0.5, "physical": 0.3, "demographic": 0.2}
@@ -163,23 +196,26 @@ def transfer_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
     threshold on the internal holdout, then evaluate holdout and survey
     cohorts at 0.5 and at that threshold."""
     from glyco.plans.cohort_jobs import harmonized_survey
-    feats = _prepared_features(spark, data_dir, internal_only=True)
-    split = splits.holdout_split(feats, "patient_id", LABEL, 0.2, SEED).cache()
-    models = dm.fit_domains(split.filter(F.col("split") == "train"), LABEL)
-    fused = sum(F.col(f"{d}_risk") * w for d, w in FUSION.items())
-    holdout = dm.score_with(split.filter(F.col("split") == "test"), models).withColumn("p", fused).cache()
-    survey = harmonized_survey(spark, data_dir).withColumnRenamed("seqn", "patient_id")
-    external = dm.score_with(dm.feature_table(survey, ["patient_id", LABEL]), models).withColumn("p", fused).cache()
-    tuned = metrics.best_threshold(holdout, [], "p", LABEL, fallback=0.10).first()["threshold"]
-    rows = []
-    for name, data in (("internal_holdout", holdout), ("external", external)):
-        auc = ranking.roc_auc(data, [], "p", LABEL).first()["auc"]
-        brier = metrics.brier_score(data, [], "p", LABEL).first()["brier"]
-        for tag, t in (("t0.50", 0.5), ("tuned", tuned)):
-            c = metrics.confusion_counts(data, [], "p", LABEL, [t]).first()
-            cm = {r["class"]: r for r in metrics.classification_metrics(data, [], "p", LABEL, t).collect()}
-            rows.append((name, tag, float(t), c["tn"], c["fp"], c["fn"], c["tp"], cm["1"]["accuracy"],
-                         cm["1"]["precision"], cm["1"]["recall"], cm["1"]["f1"], cm["macro"]["f1"], auc, brier))
+    with _study_cache() as keep:
+        feats = _prepared_features(spark, data_dir, keep, internal_only=True)
+        split = keep(splits.holdout_split(feats, "patient_id", LABEL, 0.2, SEED))
+        models = dm.fit_domains(split.filter(F.col("split") == "train"), LABEL)
+        fused = sum(F.col(f"{d}_risk") * w for d, w in FUSION.items())
+        holdout = keep(dm.score_with(split.filter(F.col("split") == "test"), models).withColumn("p", fused))
+        survey = harmonized_survey(spark, data_dir).withColumnRenamed("seqn", "patient_id")
+        external = keep(dm.score_with(dm.feature_table(survey, ["patient_id", LABEL]), models)
+                        .withColumn("p", fused))
+        tuned = metrics.best_threshold(holdout, [], "p", LABEL, fallback=0.10).first()["threshold"]
+        rows = []
+        for name, data in (("internal_holdout", holdout), ("external", external)):
+            auc = ranking.roc_auc(data, [], "p", LABEL).first()["auc"]
+            brier = metrics.brier_score(data, [], "p", LABEL).first()["brier"]
+            for tag, t in (("t0.50", 0.5), ("tuned", tuned)):
+                c = metrics.confusion_counts(data, [], "p", LABEL, [t]).first()
+                cm = {r["class"]: r for r in metrics.classification_metrics(data, [], "p", LABEL, t).collect()}
+                rows.append((name, tag, float(t), c["tn"], c["fp"], c["fn"], c["tp"], cm["1"]["accuracy"],
+                             cm["1"]["precision"], cm["1"]["recall"], cm["1"]["f1"], cm["macro"]["f1"],
+                             auc, brier))
     return rows
 
 
@@ -200,19 +236,20 @@ def clinical_utility_study(spark: SparkSession, data_dir: str) -> DataFrame:
     stack and Platt-calibrate on the training rows, and report the decision
     curve of the calibrated risk on the holdout."""
     from glyco.plans.cohort_jobs import harmonized_survey
-    survey = harmonized_survey(spark, data_dir).withColumnRenamed("seqn", "_seqn") \
-        .withColumn("patient_id", F.monotonically_increasing_id()).cache()
-    split = splits.holdout_split(survey, "patient_id", LABEL, 0.3, SEED).cache()
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    presets = {d: RAW_PRESET for d in DOMAINS}
-    models = dm.fit_domains(train, LABEL, presets=presets, names=dm.RAW_DOMAIN_INPUTS)
-    tr = dm.score_with(train, models).cache()
-    stacker = dm.fit_stacker(tr, LABEL)
-    a, b = training.fit_platt(tr.withColumn("f", stacker.margin()), "f", LABEL)
-    te = dm.score_with(test, models).withColumn("f", stacker.margin()).withColumn(
-        "p", 1.0 / (1.0 + F.exp(F.lit(a) * F.col("f") + F.lit(b))))
-    return metrics.decision_curve(te, [], "p", LABEL)
+    with _study_cache() as keep:
+        survey = keep(harmonized_survey(spark, data_dir).withColumnRenamed("seqn", "_seqn")
+                      .withColumn("patient_id", F.monotonically_increasing_id()))
+        split = keep(splits.holdout_split(survey, "patient_id", LABEL, 0.3, SEED))
+        train = split.filter(F.col("split") == "train")
+        test = split.filter(F.col("split") == "test")
+        presets = {d: RAW_PRESET for d in DOMAINS}
+        models = dm.fit_domains(train, LABEL, presets=presets, names=dm.RAW_DOMAIN_INPUTS)
+        tr = keep(dm.score_with(train, models))
+        stacker = dm.fit_stacker(tr, LABEL)
+        a, b = training.fit_platt(tr.withColumn("f", stacker.margin()), "f", LABEL)
+        te = dm.score_with(test, models).withColumn("f", stacker.margin()).withColumn(
+            "p", 1.0 / (1.0 + F.exp(F.lit(a) * F.col("f") + F.lit(b))))
+        return materialize(metrics.decision_curve(te, [], "p", LABEL), spark, "clinical_utility")
 
 
 def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
