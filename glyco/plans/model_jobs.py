@@ -86,6 +86,7 @@ def fit_stacker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced logistic stacker (C = 1) on the frozen domain scores."""
     scored = frozen_scores_on_prepared(spark, data_dir)
     fit = dm.fit_stacker(scored, LABEL)
+    scored.unpersist()
     names = {"lab_risk": "lab", "physical_risk": "physical", "demographic_risk": "demographic"}
     return spark.createDataFrame([(names.get(t, t), float(c)) for t, c in fit.terms()],
                                  "term STRING, coefficient DOUBLE")
@@ -97,8 +98,11 @@ def platt_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = dm.fit_stacker(scored, LABEL)
     with_margin = scored.withColumn("f", fit.margin())
     a, b = training.fit_platt(with_margin, "f", LABEL)
-    return with_margin.select("patient_id", F.lit(a).alias("a"), F.lit(b).alias("b"),
-                              (1.0 / (1.0 + F.exp(F.lit(a) * F.col("f") + F.lit(b)))).alias("calibrated"))
+    out = materialize(with_margin.select(
+        "patient_id", F.lit(a).alias("a"), F.lit(b).alias("b"),
+        (1.0 / (1.0 + F.exp(F.lit(a) * F.col("f") + F.lit(b)))).alias("calibrated")), spark, "platt_calibrated")
+    scored.unpersist()
+    return out
 
 
 def rank_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +115,10 @@ def rank_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "rank INT, feature STRING, coefficient DOUBLE")
 
 
-def _holdout(feats: DataFrame, fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
+def _holdout(feats: DataFrame, fraction: float = 0.2) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(cached split, train rows, test rows); the caller releases the split."""
     split = splits.holdout_split(feats, "patient_id", LABEL, fraction, SEED).cache()
-    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    return split, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
 
 
 def _auc(df: DataFrame, score: str, by: list[str] | None = None) -> DataFrame:
@@ -123,7 +128,7 @@ def _auc(df: DataFrame, score: str, by: list[str] | None = None) -> DataFrame:
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted domain models on an 80/20 split: settings and AUCs."""
     feats = prepared_features(spark, data_dir)
-    train, test = _holdout(feats)
+    split, train, test = _holdout(feats)
     models = dm.fit_domains(train, LABEL, presets=QUICK_BOOSTED)
     rows = []
     for d, m in models.items():
@@ -133,6 +138,8 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
         auc_tr = _auc(tr, "p").first()["auc"]
         auc_te = _auc(te, "p").first()["auc"]
         rows.append((d, p.trees, p.rate, p.depth, p.subsample, p.balanced, auc_tr, auc_te))
+    split.unpersist()
+    feats.unpersist()
     return spark.createDataFrame(rows, "domain STRING, trees INT, rate DOUBLE, depth INT, subsample DOUBLE, "
                                        "balanced BOOLEAN, train_auc DOUBLE, test_auc DOUBLE")
 
@@ -171,8 +178,11 @@ def select_models(feats: DataFrame, grids: dict, folds: int = 5) -> list[tuple]:
 def select_model(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Five-fold AUC search over logistic and boosted candidates per domain;
     the winner is refitted on all rows and its training AUC reported."""
-    feats = splits.assign_folds(prepared_features(spark, data_dir), "patient_id", LABEL, folds, SEED).cache()
+    prepared = prepared_features(spark, data_dir)
+    feats = splits.assign_folds(prepared, "patient_id", LABEL, folds, SEED).cache()
     rows = select_models(feats, QUICK_GRIDS, folds)
+    feats.unpersist()
+    prepared.unpersist()
     out = []
     for d in DOMAINS:
         cands = [r for r in rows if r[0] == d]
@@ -191,7 +201,7 @@ def train_domain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = cohort_ops.pool_cohorts(prepared, harmonized_survey(spark, data_dir))
     pooled = pooled.withColumn("patient_id", F.xxhash64("source", "patient_id"))
     feats = dm.feature_table(pooled, ["patient_id", "source", LABEL]).cache()
-    train, test = _holdout(feats)
+    split, train, test = _holdout(feats)
     models = dm.fit_domains(train, LABEL)
     store = new_output_dir(spark, "domain_models")
     dm.save_models(spark, models, store)
@@ -199,6 +209,8 @@ def train_domain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     long = ranking.long_scores(scored, [], LABEL, {d: F.col(f"{d}_risk") for d in DOMAINS})
     aucs = {r["score"]: r["auc"] for r in ranking.roc_auc(long, ["score"], "value", LABEL).collect()}
     n_train, n_test = train.count(), test.count()
+    split.unpersist()
+    feats.unpersist()
     return spark.createDataFrame(
         [(d, models[d].kind(), n_train, n_test, aucs.get(d), store) for d in DOMAINS],
         "domain STRING, kind STRING, train_rows BIGINT, test_rows BIGINT, test_auc DOUBLE, store STRING")
@@ -219,7 +231,10 @@ def train_and_score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
         cols["final_prediction"].alias("final_prediction"), dominant.alias("dominant_agent"),
         F.struct(F.col("lab_risk").alias("lab"), F.col("physical_risk").alias("physical"),
                  F.col("demographic_risk").alias("demographic")).alias("agent_risks"))
-    return materialize(out, spark, "scored_cohort")
+    written = materialize(out, spark, "scored_cohort")
+    scored.unpersist()
+    feats.unpersist()
+    return written
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +260,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.count(F.lit(1)).alias("n")).first()
         for d in DOMAINS:
             result.append((kind, d, int(diffs["n"]), float(diffs[d]), float(diffs[d]) == 0.0))
+    feats.unpersist()
     return spark.createDataFrame(result, "kind STRING, domain STRING, rows BIGINT, max_abs_diff DOUBLE, "
                                          "equal BOOLEAN")
 
