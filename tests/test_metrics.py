@@ -129,3 +129,27 @@ def test_bca_interval_matches_hand_computation(spark):
     for g in ("a", "b"):
         assert again[g]["lower"] == pytest.approx(got[g]["lower"])
         assert again[g]["upper"] == pytest.approx(got[g]["upper"])
+
+
+def test_bucket_count_follows_shuffle_parallelism(spark):
+    df = spark.range(3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert ranking.default_buckets(df) == ranking.MIN_BUCKETS
+        spark.conf.set("spark.sql.shuffle.partitions", "4000")
+        assert ranking.default_buckets(df) == 4000 * ranking.BUCKETS_PER_PARTITION
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_running_sum_is_exact_for_a_narrow_score_band(spark):
+    # Every score sits inside one default bucket, with repeated group keys.
+    rng = random.Random(8)
+    vals = [(i, rng.choice(["a", "b"]), 0.5 + i * 1e-9, rng.randint(0, 3)) for i in range(400)]
+    df = spark.createDataFrame(vals, "k INT, g STRING, x DOUBLE, v INT")
+    out = {r["k"]: r["cum_v"] for r in ranking.running_sum(df.repartition(5), ["g"], "x", ["v"]).collect()}
+    totals: dict[str, int] = {}
+    for k, g, _, v in sorted(vals, key=lambda t: t[2]):
+        totals[g] = totals.get(g, 0) + v
+        assert out[k] == totals[g]
