@@ -267,7 +267,9 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path-dependent tree Shapley values (log-odds) of boosted domain
-    models for every prepared patient and feature."""
+    models for every prepared patient and feature. The attributions are
+    written once (the Python step is the costly one) and the cached
+    features released."""
     feats = prepared_features(spark, data_dir)
     models = dm.fit_domains(feats, LABEL, presets=QUICK_BOOSTED)
     parts = []
@@ -277,7 +279,9 @@ def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    written = materialize(out, spark, "tree_attributions")
+    feats.unpersist()
+    return written
 
 
 # Raw inputs of each frozen domain model, explained against a background.
