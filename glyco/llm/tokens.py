@@ -1,29 +1,30 @@
 """Token ids of texts from a tokenizer file.
 
-Byte-level BPE never merges across the pieces its split pattern yields, so a
-piece's ids can be remembered. A worker asks the library's model once per
-distinct piece and looks repeated ones up, which makes long corpora several
-times cheaper to encode. Texts with characters outside Latin-1 and tokenizers
-of another kind are encoded whole by the library.
+Byte-level BPE never merges across the pieces its split pattern yields. A
+worker therefore asks the library's model once per distinct piece and looks
+repeated ones up, which makes a corpus several times cheaper to encode. Texts
+with characters outside Latin-1, whose letters the pattern here doesn't list,
+and tokenizers of another kind are encoded whole by the library.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-import regex
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-#: Pieces remembered per worker (about 220 bytes each) before starting afresh.
-REMEMBERED = 400_000
+#: Pieces remembered per worker (about 200 bytes each) before starting afresh.
+REMEMBERED = 1_200_000
 
-SPLIT = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\t-\r \x85\xa0\p{L}\p{N}]+"
-    r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
+#: Letters, numbers and white space of Latin-1, and the split pattern over them.
+LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
+                   rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -34,7 +35,7 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to unsigned 32-bit ids, as bytes in the machine's order."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
@@ -45,15 +46,16 @@ class Encoder:
         self.by_piece = (kind["model"]["type"] == "BPE" and not kind.get("normalizer")
                          and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space"))
-        self.model, self.alphabet, self.known = self.tokenizer.model, byte_alphabet(), {}
+        self.model, self.alphabet = self.tokenizer.model, byte_alphabet()
+        self.known: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
+    def _learn(self, piece: str) -> bytes:
         written = piece.encode().decode("latin-1").translate(self.alphabet)
-        ids = self.known[piece] = np.array(
-            [t.id for t in self.model.tokenize(written)], "<u4").tobytes()
+        ids = self.known[piece] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
         return ids
 
     def encode(self, text: str | None) -> bytes:
+        """Ids of ``text``; none for a null or empty one."""
         if not text:
             return b""
         if self.by_piece:
@@ -65,8 +67,8 @@ class Encoder:
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
                 known = self.known.get
-                return b"".join([known(p) or self._piece(p) for p in SPLIT.findall(text)])
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                return b"".join([known(p) or self._learn(p) for p in PIECE.findall(text)])
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)
