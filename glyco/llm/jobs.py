@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyco.llm import packing, token_codes
-from glyco.llm.text import read_table
+from glyco.llm import language_id, near_duplicates, packing, quality_model, token_codes, toxicity
+from glyco.llm.text import fold, read_table
 from glyco.session import new_output_dir
 
 
@@ -27,3 +27,34 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 ids and digest each piece."""
     return packing.pack(read_table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model fitted on four of five folds."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    scored = quality_model.score_quality(docs, quality_model.fit_quality(docs, labels))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to four fifths or more."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a network fitted on two of three folds."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 3) != 1)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.DECISION).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify every document's language with a model fitted on three of four folds."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.fit_languages(docs.where(fold(F.col("doc_id"), 4) != 2))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")

@@ -59,3 +59,18 @@ def map_rows(df: DataFrame, each: Callable[[Iterator[pd.DataFrame]], Iterator[pd
     """``mapInPandas`` with this package importable on the executors."""
     ship_library(df.sparkSession)
     return df.mapInPandas(each, schema)
+
+
+def labelled(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``limit`` documents with a 0/1 label.
+
+    The documents are chosen by a hash of their id, so the choice is the same
+    on every run and independent of file layout and content.
+    """
+    chosen = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label in (0, 1)") \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
