@@ -94,7 +94,9 @@ class ToxicityNetwork:
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability per text, with the language's threshold at ``DECISION``."""
         keys, spoken, places, starts = flatten(texts)
-        z = self.margins(self.embeddings[self.rows(keys)].sum(1), places, starts)
+        vectors = self.embeddings[self.rows(keys)].sum(1)
+        vectors[0] = 0
+        z = self.margins(vectors, places, starts)
         shift = np.log(DECISION / (1 - DECISION))
         return sigmoid(z - self.thresholds[language_groups(spoken, places, starts)] + shift)
 
