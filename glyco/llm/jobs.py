@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyco.llm import language_id, near_duplicates, packing, quality_model, token_codes, toxicity
+from glyco.llm import (
+    decontaminate,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_model,
+    token_codes,
+    toxicity,
+)
 from glyco.llm.text import fold, read_table
 from glyco.session import new_output_dir
 
@@ -58,3 +67,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(fold(F.col("doc_id"), 4) != 2))
     return language_id.identify_languages(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents hold, whole or edited."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model fitted on six of seven folds."""
+    docs = read_table(spark, folder, "documents")
+    model, counts = language_model.fit_language_model(docs.where(fold(F.col("doc_id"), 7) != 2))
+    scored = language_model.score_texts(docs, model, counts)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
