@@ -18,13 +18,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyco.llm.text import gram_hashes, map_rows, word_hashes, words
+from glyco.llm.text import gram_hashes, map_rows, word_hashes
 
 #: Items that the executors hold at a time; a larger benchmark takes several passes.
 BLOCK = 20_000
 #: Alignment scores of an equal word, a replaced one and a gap.
 MATCH, REPLACED, GAP = 2, -1, -1
 FILTER_BITS = 20
+PUNCTUATION = b".,;:!?\"'()[]*&$%#|"
+
+
+def plain_hashes(text: str | None) -> np.ndarray:
+    """Hashes of a text's words without letter case and punctuation."""
+    return word_hashes((text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split())
 
 
 @dataclass
@@ -39,7 +45,7 @@ class Seeds:
 
     @classmethod
     def of(cls, ids: np.ndarray, texts: list[str | None], n: int) -> Seeds:
-        items = [word_hashes(words(t)) for t in texts]
+        items = [plain_hashes(t) for t in texts]
         grams = [gram_hashes(i, min(n, len(i))) if len(i) else i for i in items]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
@@ -117,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, least: float =
 
     Returns doc_id, item_id, score (1 for a full copy; ``least`` and more are
     reported) and word_end, the place in the document behind the last aligned
-    word. Null or empty texts and items match nothing; repeated rows are
+    word. Letter case and punctuation don't count. Null or empty texts and items match nothing; repeated rows are
     reported once per pair; with an empty table on either side the result is
     empty. Other columns are ignored.
     """
@@ -147,7 +153,7 @@ def _find_block(docs: DataFrame, seeds: Seeds, n: int, least: float) -> DataFram
         sieve, seen = seeds.sieve(), np.zeros(len(seeds.grams), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen[np.unique(seeds.hits(word_hashes(words(text)), lengths, sieve)[1])] += 1
+                seen[np.unique(seeds.hits(plain_hashes(text), lengths, sieve)[1])] += 1
         yield pd.DataFrame({"gram": np.flatnonzero(seen), "n": seen[seen > 0]})
 
     counted = map_rows(docs.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
@@ -162,7 +168,7 @@ def _find_block(docs: DataFrame, seeds: Seeds, n: int, least: float) -> DataFram
         sieve = seeds.sieve()
         for batch in batches:
             rows = [(doc_id, seeds.ids[k], score, end) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for k, score, end in matches(word_hashes(words(text)), seeds, rare.value, lengths, sieve, least)]
+                    for k, score, end in matches(plain_hashes(text), seeds, rare.value, lengths, sieve, least)]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "word_end"])
 
     return map_rows(docs, search, "doc_id long, item_id long, score double, word_end long")
