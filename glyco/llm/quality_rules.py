@@ -57,29 +57,31 @@ def _let(value: Column, body) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``m``: counts of every row's whole text."""
+    """``docs`` with counts and histograms of every row's whole text.
+
+    Takes a frame whose only other column is ``d``, so that no name clashes.
+    Each step's columns build on the one before; those not asked for later
+    are never computed.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    words = docs.withColumn("m", F.struct(text.alias("t"), F.array_remove(F.split(text, SPACES), "").alias("w"),
-                                          lines.alias("l")))
-    t, w = F.col("m.t"), F.col("m.w")
-    common = F.concat(F.lit(" "), F.array_join(F.filter(F.transform(w, F.lower), lambda x: x.isin(VOCABULARY)), "  "),
-                      F.lit(" "))
-    counted = words.withColumn("m", F.struct(
-        F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        *[F.regexp_count(t, F.lit(p)).cast("long").alias(f"c{i}") for i, p in enumerate(CHARACTER_CLASSES)],
-        (F.size("m.l") - F.size(F.array_distinct("m.l"))).cast("long").alias("n_dup_lines"),
-        repeated_words(w).alias("n_repeat_words"), F.size(F.array_distinct(w)).alias("n_distinct"), common.alias("common")))
-    m = F.col("m")
-    classes = [m[f"c{i}"] for i in range(len(CHARACTER_CLASSES))]
+    docs = docs.withColumn("text", text).withColumns({
+        "w": F.array_remove(F.split("text", SPACES), ""),
+        "l": F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD)),
+        "common": F.filter(F.split(F.lower("text"), SPACES), lambda x: x.isin(VOCABULARY)),
+        **{f"c{i}": F.regexp_count("text", F.lit(p)).cast("long") for i, p in enumerate(CHARACTER_CLASSES)}})
+    docs = docs.withColumns({
+        "n_words": F.size("w").cast("long"), "word_chars": F.length(F.array_join("w", "")).cast("long"),
+        "n_dup_lines": (F.size("l") - F.size(F.array_distinct("l"))).cast("long"),
+        "n_repeat_words": repeated_words(F.col("w")), "n_distinct": F.size(F.array_distinct("w")),
+        "common": F.concat(F.lit(" "), F.array_join("common", "  "), F.lit(" "))})
+    classes = [F.col(f"c{i}") for i in range(len(CHARACTER_CLASSES))]
     shares = F.transform(F.array(*[F.lit(f" {v} ") for v in VOCABULARY]), lambda v: (
-        (F.octet_length(m["common"]) - F.octet_length(F.replace(m["common"], v, F.lit("")))) / F.octet_length(v)))
-    return counted.withColumn("m", F.struct(
-        *[m[c].alias(c) for c in ("n_words", "word_chars", "n_dup_lines", "n_repeat_words")],
-        classes[-1].alias("n_symbols"),
-        _histogram(F.array(*classes, m["word_chars"] - sum(classes)), m["word_chars"]).alias("characters"),
-        _let(shares, lambda s: _histogram(F.concat(s, F.array(m["n_words"] - _total(s))), m["n_words"])).alias("common"),
-        _histogram(F.array(m["n_distinct"], m["n_words"] - m["n_distinct"]), m["n_words"]).alias("repeats")))
+        (F.octet_length("common") - F.octet_length(F.replace("common", v, F.lit("")))) / F.octet_length(v)))
+    words, chars = F.col("n_words"), F.col("word_chars")
+    return docs.withColumns({
+        "n_symbols": classes[-1], "characters": _histogram(F.array(*classes, chars - sum(classes)), chars),
+        "common": _let(shares, lambda s: _histogram(F.concat(s, F.array(words - _total(s))), words)),
+        "repeats": _histogram(F.array(F.col("n_distinct"), words - F.col("n_distinct")), words)})
 
 
 def _total(values: Column) -> Column:
@@ -97,12 +99,11 @@ def references(docs: DataFrame) -> dict[str, list[list[float]]]:
     that are long enough, so a minority of odd texts doesn't move it. Rows
     without a language count as one more group.
     """
-    text = docs.select("text", "lang")
-    measured = measure(text)
+    measured = measure(docs.select("text", F.col("lang").alias("d")))
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common": len(VOCABULARY) + 1, "repeats": 2}
-    bins = [F.expr(f"percentile_approx(m.{kind}[{i}], 0.5, 1000)").alias(f"{kind}{i}")
+    bins = [F.expr(f"percentile_approx({kind}[{i}], 0.5, 1000)").alias(f"{kind}{i}")
             for kind, n in sizes.items() for i in range(n)]
-    rows = measured.where(F.col("m.n_words") >= max(least for _, least in LIMITS.values())).groupBy("lang").agg(*bins).collect()
+    rows = measured.where(F.col("n_words") >= max(least for _, least in LIMITS.values())).groupBy("d").agg(*bins).collect()
     return {kind: [[row[f"{kind}{i}"] / (sum(row[f"{kind}{j}"] for j in range(n)) or 1) for i in range(n)] for row in rows]
             for kind, n in sizes.items()}
 
@@ -129,15 +130,15 @@ def judge(docs: DataFrame, known: dict[str, list[list[float]]] | None = None) ->
     very short corpus) only the base rules decide.
     """
     known = known or references(docs)
-    m, near = F.col("m"), {}
+    near = {}
     for kind, own in known.items():
-        every = [distance(m[kind], reference) for reference in own]
+        every = [distance(F.col(kind), reference) for reference in own]
         near[kind] = reduce(lambda a, b: F.least(a, b), every) if every else F.lit(0.0)
-    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
-    far = [(m["n_words"] >= least) & (near[kind] > most) for kind, (most, least) in LIMITS.items()]
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    far = [(F.col("n_words") >= least) & (near[kind] > most) for kind, (most, least) in LIMITS.items()]
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), "text")
     return measure(own).select("d.*", F.struct(
-        *[m[c].alias(c) for c in counts], failed.alias("base_failed"),
+        *counts, failed.alias("base_failed"),
         (~(failed | reduce(lambda a, b: a | b, far))).alias("kept"),
         *[d.alias(f"{kind}_distance") for kind, d in near.items()]).alias("rules"))
