@@ -16,7 +16,9 @@ from glyco.llm import (
     language_model,
     near_duplicates,
     packing,
+    personal_data,
     quality_model,
+    quality_rules,
     token_codes,
     toxicity,
 )
@@ -81,3 +83,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_texts(docs, model, counts)
     return scored.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its counts and its distance from the corpus' languages."""
+    return quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text", "lang")).select(
+        "doc_id", *[f"rules.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                           "base_failed", "kept")])
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Locate identifiers, and the words that disclose them, in every document."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = tuple(personal_data.PATTERNS)
+    found = found.withColumn("kinds", F.transform("spans", lambda s: s["kind"]))
+    counts = [(F.size("kinds") - F.size(F.array_remove("kinds", i))).cast("long").alias(f"n_{k}")
+              for i, k in enumerate(kinds)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.described(F.col("spans"), kinds), 256).alias("base_sha256"),
+                        personal_data.described(F.col("spans")).alias("spans"))

@@ -119,6 +119,11 @@ def distance(histogram: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(summed / 2, F.lit(0.0)))
 
 
+def accepted(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass ``judge``, with the columns they came with."""
+    return _judged(docs, None).where("rules.kept").select("d.*")
+
+
 def judge(docs: DataFrame, known: dict[str, list[list[float]]] | None = None) -> DataFrame:
     """``docs`` with the column ``rules``: a struct of counts, distances and verdict.
 
@@ -129,6 +134,10 @@ def judge(docs: DataFrame, known: dict[str, list[list[float]]] | None = None) ->
     and fail. Repeated rows are judged alike; with no reference (an empty or
     very short corpus) only the base rules decide.
     """
+    return _judged(docs, known).select("d.*", "rules")
+
+
+def _judged(docs: DataFrame, known: dict[str, list[list[float]]] | None) -> DataFrame:
     known = known or references(docs)
     near = {}
     for kind, own in known.items():
@@ -138,7 +147,7 @@ def judge(docs: DataFrame, known: dict[str, list[list[float]]] | None = None) ->
     far = [(F.col("n_words") >= least) & (near[kind] > most) for kind, (most, least) in LIMITS.items()]
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), "text")
-    return measure(own).select("d.*", F.struct(
+    return measure(own).select("d", F.struct(
         *counts, failed.alias("base_failed"),
         (~(failed | reduce(lambda a, b: a | b, far))).alias("kept"),
         *[d.alias(f"{kind}_distance") for kind, d in near.items()]).alias("rules"))
