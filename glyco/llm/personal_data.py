@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glyco.llm.text import where_computed
 from glyco.session import materialize
 
 #: Patterns by kind. Possessive repeats and the look-behind only save the
@@ -108,7 +109,7 @@ def disclosing_words(docs: DataFrame, share: float = 0.8, support: int = 3) -> D
     """
     spark = docs.sparkSession
     start = F.greatest(F.col("e.start") - REACH, F.lit(0))
-    near = docs.where(F.size("found") > 0).select("doc_id", F.xxhash64("text").alias("digest"), "text",
+    near = where_computed(docs, F.size("found") > 0).select("doc_id", F.xxhash64("text").alias("digest"), "text",
                                                   F.explode("found").alias("e")) \
         .select("doc_id", "digest", F.sha2(F.lower("e.value"), 256).alias("e"), start.alias("from"),
                 F.substring("text", start + 1, F.col("e.end") - start + REACH).alias("passage"))

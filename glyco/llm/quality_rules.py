@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyco.llm.languages import COMMON_WORDS
+from glyco.llm.text import where_computed
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
@@ -121,7 +122,7 @@ def distance(histogram: Column, reference: list[float]) -> Column:
 
 def accepted(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass ``judge``, with the columns they came with."""
-    return _judged(docs, None).where("rules.kept").select("d.*")
+    return where_computed(_judged(docs, None), F.col("rules.kept")).select("d.*")
 
 
 def judge(docs: DataFrame, known: dict[str, list[list[float]]] | None = None) -> DataFrame:

@@ -74,3 +74,13 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> Dat
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on costly columns that the plan then computes only once.
+
+    A plain filter is pushed below the columns it reads, which repeats their
+    expressions inside it. It stays above a column that numbers the rows.
+    """
+    return df.withColumn("row_number_", F.monotonically_increasing_id()) \
+        .where(condition & (F.col("row_number_") >= 0)).drop("row_number_")
