@@ -121,7 +121,7 @@ def disclosing_words(docs: DataFrame, share: float = 0.8, support: int = 3) -> D
                         .where(F.col("both") >= support), spark, "joint")
     total = docs.count()
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    seen = words.join(joint.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("word_docs"))
+    seen = words.groupBy("word").agg(F.count("*").alias("word_docs"))
     whole = near.groupBy("e").agg(F.countDistinct(F.xxhash64("passage")).alias("e_docs"))
     own = -F.log(F.col("e_docs") / F.lit(float(max(total, 1))))
     told = F.log(F.col("both") * float(max(total, 1)) / (F.col("e_docs") * F.greatest("word_docs", "both")))
