@@ -25,7 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -37,11 +38,13 @@ from glyco.session import materialize
 #: The table only steers the order; results are the same without it.
 ORDERED = 100_000
 #: Documents of one batch in which a shingle counts as frequent.
-FREQUENT = 4
+FREQUENT = 3
 #: Minimum hashes per document in step 2.
 SKETCH = np.arange(1, 7, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 #: Sets compared with one probe in one task.
 PROBED = 500
+#: Bits of the filters that keep rows without a partner out of shuffles (8 MB).
+FILTER = 1 << 26
 
 
 def shingles(text: str | None, n: int = 5) -> np.ndarray:
@@ -59,10 +62,11 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, times = np.unique(np.concatenate([shingles(t, n) for t in batch["text"]] or [[]]),
-                                     return_counts=True)
-            often = times >= FREQUENT
-            yield pd.DataFrame({"shingle": found[often].astype(np.uint64).view(np.int64), "times": times[often]})
+            every = np.concatenate([np.zeros(0, np.uint64), *(shingles(t, n) for t in batch["text"])])
+            every.sort()
+            found = np.unique(every[FREQUENT - 1:][every[FREQUENT - 1:] == every[:max(0, len(every) - FREQUENT + 1)]])
+            times = np.searchsorted(every, found, "right") - np.searchsorted(every, found)
+            yield pd.DataFrame({"shingle": found.view(np.int64), "times": times})
 
     counted = map_rows(docs.select("text"), count, "shingle long, times long").groupBy("shingle") \
         .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(ORDERED).toPandas()
@@ -154,7 +158,57 @@ class PrefixTree:
         return bool(self.misses[-1] <= spare)
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def presence(values: DataFrame, column: Column) -> np.ndarray:
+    """Filter of fixed size that tells which whole numbers may be in a column.
+
+    Joins go on checking exactly; the filter only spares them rows.
+    """
+    at = F.pmod(column, F.lit(FILTER))
+    parts = values.select(at.alias("at")).groupBy(F.shiftright("at", 15).alias("k")).agg(
+        F.bitmap_construct_agg(F.col("at") % 32768).alias("bits")).toPandas()
+    bits = np.zeros((FILTER // 32768, 4096), np.uint8)
+    for k, part in zip(parts["k"], parts["bits"], strict=True):
+        bits[int(k)] = np.frombuffer(part, np.uint8)
+    return bits.reshape(-1)
+
+
+def present(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = values & (FILTER - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def sets_of(every: DataFrame, ids: DataFrame) -> DataFrame:
+    """(other, head, rest) of the documents named in ``ids``, and few others."""
+    bits = every.sparkSession.sparkContext.broadcast(presence(ids, F.col("other")))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(present(bits.value, batch.column("other").to_numpy())))
+
+    return map_rows(every.where("doc_id is not null").select(F.col("doc_id").alias("other"), "head", "rest"), choose,
+                    "other long, head array<long>, rest binary", arrow=True)
+
+
+def beginnings(every: DataFrame, shared: DataFrame) -> DataFrame:
+    """(doc_id, n, at, shingle) of the sets' beginnings, for shingles that may be in ``shared``."""
+    bits = every.sparkSession.sparkContext.broadcast(presence(shared, F.col("shingle")))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head = batch.column("head")
+            sizes, found = np.diff(head.offsets.to_numpy()), head.flatten().to_numpy()
+            kept = np.flatnonzero(present(bits.value, found))
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.arange(len(found)) - (np.cumsum(sizes) - sizes)[row]
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").to_numpy()[row[kept]], "n": batch.column("n").to_numpy()[row[kept]],
+                "at": at[kept], "shingle": found[kept]})
+
+    return map_rows(every.where("n > 0 and doc_id is not null").select("doc_id", "n", "head"), choose,
+                    "doc_id long, n long, at long, shingle long", arrow=True)
+
+
+def linked_pairs(pairs: DataFrame, every: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (probe, other) whose sets are similar enough, as (a, b).
 
     A probe with many others is dealt out to several tasks; each holds the
@@ -163,10 +217,11 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     parts = pairs.groupBy("probe").agg(F.ceil(F.count("*") / PROBED).alias("parts"))
     dealt = pairs.join(parts, "probe").select(
         "probe", F.pmod(F.xxhash64("other"), F.col("parts")).alias("part"), "other")
-    content = sets.select(F.col("doc_id").alias("other"), "head", "rest")
     probes = dealt.select("probe", "part").distinct().withColumn("other", F.col("probe"))
-    rows = probes.withColumn("kind", F.lit(0)).unionByName(dealt.withColumn("kind", F.lit(1))) \
-        .join(content, "other").repartition("probe", "part").sortWithinPartitions("probe", "part", "kind", "head")
+    wanted = materialize(probes.withColumn("kind", F.lit(0)).unionByName(dealt.withColumn("kind", F.lit(1))),
+                         pairs.sparkSession, "comparisons")
+    rows = wanted.join(sets_of(every, wanted), "other") \
+        .repartition("probe", "part").sortWithinPartitions("probe", "part", "kind", "head")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = None
@@ -176,7 +231,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     *(batch[c] for c in ("probe", "other", "kind", "head", "rest")), strict=True):
                 if kind == 0:
                     tree = PrefixTree(widen(head, rest), percent)
-                elif tree.linked(widen(head, rest)):
+                elif len(tree.probe) and tree.linked(widen(head, rest)):
                     found.append((probe, other))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
@@ -198,27 +253,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     every = materialize(ordered_sets(docs, n, percent), spark, "shingle_sets")
     usable = every.where("n > 0 and doc_id is not null")
     classes = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
-    members = usable.select("doc_id", "same").join(classes, "same").select("doc_id", "first")
-    sets = usable.join(classes.select(F.col("first").alias("doc_id"), "same"), ["doc_id", "same"], "left_semi")
-
-    sketched = sets.select("doc_id", F.posexplode("mins").alias("j", "least"))
-    firsts = sketched.groupBy("j", "least").agg(F.min("doc_id").alias("probe"), F.count("*").alias("c")).where("c > 1")
-    alike = sketched.join(firsts, ["j", "least"]).where("probe <> doc_id") \
+    members = materialize(usable.select("doc_id", "same").join(classes, "same").select("doc_id", "first"), spark, "classes")
+    firsts = members.where("doc_id = first").select("doc_id").distinct()
+
+    sketched = usable.select("doc_id", "mins").join(firsts, "doc_id", "left_semi") \
+        .select("doc_id", F.posexplode("mins").alias("j", "least"))
+    probes = sketched.groupBy("j", "least").agg(F.min("doc_id").alias("probe"), F.max("doc_id").alias("last")) \
+        .where("probe < last")
+    alike = sketched.join(probes, ["j", "least"]).where("probe <> doc_id") \
         .select("probe", F.col("doc_id").alias("other")).distinct()
-    close = materialize(linked_pairs(alike, sets, percent), spark, "links")
-
-    groups = connected_components(close)
-    begun = sets.select("doc_id", "n", "head").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("doc_id", "n", F.coalesce("component", "doc_id").alias("g"), F.posexplode("head").alias("at", "shingle"))
-    mixed = begun.groupBy("shingle").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
-    left = begun.join(mixed.select("shingle"), "shingle")
+    close = materialize(linked_pairs(alike, every, percent), spark, "links")
+
+    groups = materialize(firsts.join(connected_components(close).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .select("doc_id", F.coalesce("component", "doc_id").alias("g")), spark, "groups")
+    mixed = materialize(usable.select("doc_id", "head").join(groups, "doc_id").select("g", F.explode("head").alias("shingle"))
+                        .groupBy("shingle").agg(F.min("g").alias("low"), F.max("g").alias("high"))
+                        .where("low < high").select("shingle"), spark, "shared")
+    left = materialize(beginnings(every, mixed).join(mixed, "shingle").join(groups, "doc_id"), spark, "beginnings")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "g", "at")])
     reach = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
     across = left.join(right, "shingle").where(F.col("g") < F.col("g_2")) \
         .where((100 + percent) * reach >= percent * (F.col("n") + F.col("n_2"))) \
         .select(F.col("doc_id").alias("probe"), F.col("doc_id_2").alias("other")).distinct()
     across = materialize(across, spark, "pairs")
-    links = close.union(linked_pairs(across, sets, percent)).union(members.where("doc_id <> first"))
+    links = close.union(linked_pairs(across, every, percent)).union(members.where("doc_id <> first"))
 
     return every.select("doc_id", F.col("n").alias("n_shingles")).join(
         connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -54,11 +55,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Text that a worker is handed at a time.
+BATCH = 16 << 20
+
+
 def map_rows(df: DataFrame, each: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-             schema: str) -> DataFrame:
-    """``mapInPandas`` with this package importable on the executors."""
-    ship_library(df.sparkSession)
-    return df.mapInPandas(each, schema)
+             schema: str, arrow: bool = False) -> DataFrame:
+    """``mapInPandas`` (or ``mapInArrow``) in workers of bounded memory.
+
+    Makes this package importable on the executors, limits the bytes per
+    batch for the session, and has workers give memory back between tasks.
+    """
+    spark = df.sparkSession
+    ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+
+    def bounded(batches: Iterator) -> Iterator:
+        yield from each(batches)
+        pa.default_memory_pool().release_unused()
+
+    return (df.mapInArrow if arrow else df.mapInPandas)(bounded, schema)
 
 
 def labelled(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
