@@ -46,7 +46,7 @@ def guardrail_rules(c: Cols) -> list[tuple[str, Column]]:
         ("age_range", (age < 0) | (age > 120)),
         ("insulin_range", (i < 0) | (i > 2000)),
         ("male_pregnant", is_male(c["gender"]) & (preg > 0)),
-        ("pregnancy_timeline", (preg > 0) & ((age - preg) < 12)),
+        ("pregnancy_timeline", (preg > 0) & ((age.cast("double") - preg) < 12)),
     ]
 
 

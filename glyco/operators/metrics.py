@@ -156,7 +156,7 @@ def decimal_grid(start_hundredths: int, stop_hundredths: int, step_hundredths: i
 def _rates(tp: Column, fp: Column, fn: Column, tn: Column) -> dict[str, Column]:
     prec = ratio_or_zero(tp, tp + fp)
     rec = ratio_or_zero(tp, tp + fn)
-    return {"recall": rec, "precision": prec, "f1": ratio_or_zero(2 * prec * rec, prec + rec),
+    return {"recall": rec, "precision": prec, "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
             "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn)}
 
 

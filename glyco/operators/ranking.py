@@ -15,6 +15,8 @@ buckets measured up to 1.6 times slower on a single machine.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +55,10 @@ def running_sum(df: DataFrame, by: list[str], order: str, values: list[str], des
     before = Window.partitionBy(*by).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, b, *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0))
                                       .alias(f"_off_{v}") for v in values])
-    joined = df.join(offsets, [*by, b], "inner")
+    # Groups may have a NULL key, which an ordinary equality would drop.
+    keyed = offsets.select(*[F.col(k).alias(f"_key_{k}") for k in [*by, b]], *[f"_off_{v}" for v in values])
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in [*by, b]])
+    joined = df.join(keyed, same, "inner")
     keys = [order, *(tiebreak or [])]
     row_order = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
     within = Window.partitionBy(*by, b).orderBy(*row_order).rowsBetween(Window.unboundedPreceding, 0)
@@ -81,7 +86,7 @@ def roc_auc(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
                                F.sum(part).alias("_u"))
     return agg.select(*by, F.col("positives").cast("long"), F.col("negatives").cast("long"),
                       F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                             F.col("_u") / (F.col("positives") * F.col("negatives")))
+                             F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")))
                       .alias("auc"))
 
 

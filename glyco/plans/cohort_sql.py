@@ -175,7 +175,7 @@ gc AS (
 rates AS (
   SELECT *, {_div('tp', 'tp + fp')} AS precision, {_div('tp', 'tp + fn')} AS recall,
          {_div('tp + tn', 'tp + fp + fn + tn')} AS accuracy FROM gc),
-f AS (SELECT *, {_div('2 * precision * recall', 'precision + recall')} AS f1 FROM rates)"""
+f AS (SELECT *, {_div('2 * tp', '2 * tp + fp + fn')} AS f1 FROM rates)"""
 
 
 THRESHOLD_SWEEP_SQL = f"""
