@@ -6,7 +6,7 @@ overlap enough must then share a shingle near their beginnings, and sets that
 begin alike lie on one path of a prefix tree.
 
 1. Documents with equal sets form one class, of which one goes on.
-2. Classes that agree in a minimum hash are compared with the first of them.
+2. Classes that agree in several minimum hashes are compared with the first of them.
    This joins most copies of a text to one group in a linear number of steps.
 3. Among shingles in the sets' beginnings, those that still occur in two
    groups give the remaining pairs. Links inside a group can't change it, so
@@ -38,9 +38,11 @@ from glyco.session import materialize
 #: The table only steers the order; results are the same without it.
 ORDERED = 100_000
 #: Documents of one batch in which a shingle counts as frequent.
-FREQUENT = 3
+FREQUENT = 2
 #: Minimum hashes per document in step 2.
 SKETCH = np.arange(1, 7, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+#: How many of them must agree; pairs that fall short are left to step 3.
+AGREED = 3
 #: Sets compared with one probe in one task.
 PROBED = 500
 #: Bits of the filters that keep rows without a partner out of shuffles (8 MB).
@@ -75,14 +77,13 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], (len(hashes) - order).astype(np.int64)
 
 
-def in_order(found: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
-    """``found`` in the global order, and how many of them are not frequent."""
+def in_order(found: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """``found`` in the global order."""
     if not len(hashes):
-        return found, len(found)
+        return found
     at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
     often = hashes[at] == found
-    rare = found[~often]
-    return np.concatenate([rare, found[often][np.argsort(ranks[at[often]])]]), len(rare)
+    return np.concatenate([found[~often], found[often][np.argsort(ranks[at[often]])]])
 
 
 def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -100,13 +101,12 @@ def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 some, rows = batch.iloc[lo:lo + 1000], []
                 for text in some["text"]:
                     found = shingles(text, n)
-                    ordered, rare = in_order(found, *shared.value)
+                    ordered = in_order(found, *shared.value)
                     head = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    seen = ordered[:rare] if rare else ordered
                     short = ordered >> np.uint64(16)
                     rows.append((
                         len(found), xxh3_128_hexdigest(found.tobytes()),
-                        [int(mix(seen * m).min().view(np.int64)) for m in SKETCH] if len(found) else [],
+                        [int(mix(found * m).min().view(np.int64)) for m in SKETCH] if len(found) else [],
                         short[:head].view(np.int64),
                         short[head:].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()))
                 out = pd.DataFrame(rows, columns=["n", "same", "mins", "head", "rest"])
@@ -261,7 +261,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     probes = sketched.groupBy("j", "least").agg(F.min("doc_id").alias("probe"), F.max("doc_id").alias("last")) \
         .where("probe < last")
     alike = sketched.join(probes, ["j", "least"]).where("probe <> doc_id") \
-        .select("probe", F.col("doc_id").alias("other")).distinct()
+        .groupBy("probe", F.col("doc_id").alias("other")).count().where(F.col("count") >= AGREED).drop("count")
     close = materialize(linked_pairs(alike, every, percent), spark, "links")
 
     groups = materialize(firsts.join(connected_components(close).withColumnRenamed("node", "doc_id"), "doc_id", "left")
