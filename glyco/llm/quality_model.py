@@ -124,7 +124,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fac
                     "doc_id long, label int, i array<int>, v double").toPandas().sort_values("doc_id")
     if not len(rows):
         return FactorisationMachine(0.0, np.zeros(INDICES, np.float32), np.zeros((INDICES, FACTORS), np.float32))
-    known = [(i.astype(np.int64), np.where(i < STRUCTURE, 1.0, v)) for i, v in zip(rows["i"], rows["v"], strict=True)]
+    index = [np.asarray(i, np.int64) for i in rows["i"]]
+    known = [(i, np.where(i < STRUCTURE, 1.0, v)) for i, v in zip(index, rows["v"], strict=True)]
     return FactorisationMachine.fit(known, rows["label"].to_numpy(float))
 
 
