@@ -26,6 +26,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
@@ -45,6 +47,8 @@ SKETCH = np.arange(1, 7, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 AGREED = 3
 #: Sets compared with one probe in one task.
 PROBED = 500
+#: First shingles by which a probe's partners are put in the tree's order.
+PATH = 6
 #: Bits of the filters that keep rows without a partner out of shuffles (8 MB).
 FILTER = 1 << 26
 
@@ -86,14 +90,12 @@ def in_order(found: np.ndarray, hashes: np.ndarray, ranks: np.ndarray) -> np.nda
     return np.concatenate([found[~often], found[often][np.argsort(ranks[at[often]])]])
 
 
-def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, n, same, mins, head, rest): each document's set in the global order.
+def ordered_sets(docs: DataFrame, n: int, percent: int, shared: Broadcast) -> DataFrame:
+    """(doc_id, n, same, mins, head): each document's set and its beginning in the global order.
 
     ``head`` is the beginning in which any two linked sets share a shingle,
-    ``rest`` the others in 6 bytes each, ``same`` a digest of the whole set.
+    ``same`` a digest of the whole set.
     """
-    hashes, ranks = frequent_shingles(docs, n)
-    shared = docs.sparkSession.sparkContext.broadcast((hashes, ranks))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,26 +103,16 @@ def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 some, rows = batch.iloc[lo:lo + 1000], []
                 for text in some["text"]:
                     found = shingles(text, n)
-                    ordered = in_order(found, *shared.value)
                     head = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    short = ordered >> np.uint64(16)
                     rows.append((
                         len(found), xxh3_128_hexdigest(found.tobytes()),
                         [int(mix(found * m).min().view(np.int64)) for m in SKETCH] if len(found) else [],
-                        short[:head].view(np.int64),
-                        short[head:].view(np.uint8).reshape(-1, 8)[:, :6].tobytes()))
-                out = pd.DataFrame(rows, columns=["n", "same", "mins", "head", "rest"])
+                        (in_order(found, *shared.value)[:head] >> np.uint64(16)).view(np.int64)))
+                out = pd.DataFrame(rows, columns=["n", "same", "mins", "head"])
                 out.insert(0, "doc_id", some["doc_id"].to_numpy())
                 yield out
 
-    return map_rows(docs, build, "doc_id long, n long, same string, mins array<long>, head array<long>, rest binary")
-
-
-def widen(head: np.ndarray, rest: bytes) -> np.ndarray:
-    """The whole set as one array of 48-bit shingles, in the global order."""
-    tail = np.zeros((len(rest) // 6, 8), np.uint8)
-    tail[:, :6] = np.frombuffer(rest, np.uint8).reshape(-1, 6)
-    return np.concatenate([np.asarray(head, np.int64).view(np.uint64), tail.reshape(-1).view(np.uint64)])
+    return map_rows(docs, build, "doc_id long, n long, same string, mins array<long>, head array<long>")
 
 
 class PrefixTree:
@@ -177,16 +169,26 @@ def present(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def sets_of(every: DataFrame, ids: DataFrame) -> DataFrame:
-    """(other, head, rest) of the documents named in ``ids``, and few others."""
-    bits = every.sparkSession.sparkContext.broadcast(presence(ids, F.col("other")))
+def texts_of(docs: DataFrame, ids: DataFrame, n: int, shared: Broadcast) -> DataFrame:
+    """(other, path, packed) of the documents named in ``ids``, and few others.
+
+    A compressed text takes less than half the room of its shingles, so the
+    comparing tasks get texts and build the sets again.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(presence(ids, F.col("other")))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            yield batch.filter(pa.array(present(bits.value, batch.column("other").to_numpy())))
+            kept = batch.filter(pa.array(present(bits.value, batch.column("doc_id").to_numpy())))
+            texts = kept.column("text").to_pylist()
+            paths = [in_order(shingles(t, n), *shared.value)[:PATH].view(np.int64) for t in texts]
+            yield pa.record_batch({
+                "other": kept.column("doc_id"), "path": pa.array(paths, pa.list_(pa.int64())),
+                "packed": pa.array([pack(t.encode("utf-8", "replace")) for t in texts], pa.binary())})
 
-    return map_rows(every.where("doc_id is not null").select(F.col("doc_id").alias("other"), "head", "rest"), choose,
-                    "other long, head array<long>, rest binary", arrow=True)
+    return map_rows(docs.where("doc_id is not null and text is not null"), choose,
+                    "other long, path array<long>, packed binary", arrow=True)
 
 
 def beginnings(every: DataFrame, shared: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def beginnings(every: DataFrame, shared: DataFrame) -> DataFrame:
                     "doc_id long, n long, at long, shingle long", arrow=True)
 
 
-def linked_pairs(pairs: DataFrame, every: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int, shared: Broadcast) -> DataFrame:
     """Those of the pairs (probe, other) whose sets are similar enough, as (a, b).
 
     A probe with many others is dealt out to several tasks; each holds the
@@ -220,22 +222,22 @@ def linked_pairs(pairs: DataFrame, every: DataFrame, percent: int) -> DataFrame:
     probes = dealt.select("probe", "part").distinct().withColumn("other", F.col("probe"))
     wanted = materialize(probes.withColumn("kind", F.lit(0)).unionByName(dealt.withColumn("kind", F.lit(1))),
                          pairs.sparkSession, "comparisons")
-    rows = wanted.join(sets_of(every, wanted), "other") \
-        .repartition("probe", "part").sortWithinPartitions("probe", "part", "kind", "head")
+    rows = wanted.join(texts_of(docs, wanted, n, shared), "other") \
+        .repartition("probe", "part").sortWithinPartitions("probe", "part", "kind", "path")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = None
+        tree, unpack = None, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
-            for probe, other, kind, head, rest in zip(
-                    *(batch[c] for c in ("probe", "other", "kind", "head", "rest")), strict=True):
+            for probe, other, kind, packed in zip(*(batch[c] for c in ("probe", "other", "kind", "packed")), strict=True):
+                ordered = in_order(shingles(unpack(packed).decode(), n), *shared.value)
                 if kind == 0:
-                    tree = PrefixTree(widen(head, rest), percent)
-                elif len(tree.probe) and tree.linked(widen(head, rest)):
+                    tree = PrefixTree(ordered, percent)
+                elif len(tree.probe) and tree.linked(ordered):
                     found.append((probe, other))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return map_rows(rows, compare, "a long, b long")
+    return map_rows(rows.drop("path"), compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -250,7 +252,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    every = materialize(ordered_sets(docs, n, percent), spark, "shingle_sets")
+    shared = spark.sparkContext.broadcast(frequent_shingles(docs, n))
+    every = materialize(ordered_sets(docs, n, percent, shared), spark, "shingle_sets")
     usable = every.where("n > 0 and doc_id is not null")
     classes = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
     members = materialize(usable.select("doc_id", "same").join(classes, "same").select("doc_id", "first"), spark, "classes")
@@ -262,7 +265,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         .where("probe < last")
     alike = sketched.join(probes, ["j", "least"]).where("probe <> doc_id") \
         .groupBy("probe", F.col("doc_id").alias("other")).count().where(F.col("count") >= AGREED).drop("count")
-    close = materialize(linked_pairs(alike, every, percent), spark, "links")
+    close = materialize(linked_pairs(alike, docs, n, percent, shared), spark, "links")
 
     groups = materialize(firsts.join(connected_components(close).withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .select("doc_id", F.coalesce("component", "doc_id").alias("g")), spark, "groups")
@@ -271,12 +274,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                         .where("low < high").select("shingle"), spark, "shared")
     left = materialize(beginnings(every, mixed).join(mixed, "shingle").join(groups, "doc_id"), spark, "beginnings")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "g", "at")])
+    # Two sets overlap in at most what follows a shared shingle in both, and in
+    # at most what their beginnings share plus the rest of one of them.
     reach = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
+    rest = F.ceil(percent * F.greatest("n", "n_2") / 100) - 1
     across = left.join(right, "shingle").where(F.col("g") < F.col("g_2")) \
-        .where((100 + percent) * reach >= percent * (F.col("n") + F.col("n_2"))) \
-        .select(F.col("doc_id").alias("probe"), F.col("doc_id_2").alias("other")).distinct()
+        .groupBy(F.col("doc_id").alias("probe"), F.col("doc_id_2").alias("other"), "n", "n_2") \
+        .agg(F.max(reach).alias("reach"), F.count("*").alias("common")) \
+        .where((100 + percent) * F.least("reach", F.col("common") + rest) >= percent * (F.col("n") + F.col("n_2"))) \
+        .select("probe", "other").distinct()
     across = materialize(across, spark, "pairs")
-    links = close.union(linked_pairs(across, every, percent)).union(members.where("doc_id <> first"))
+    links = close.union(linked_pairs(across, docs, n, percent, shared)).union(members.where("doc_id <> first"))
 
     return every.select("doc_id", F.col("n").alias("n_shingles")).join(
         connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
