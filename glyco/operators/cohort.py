@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glyco.functions.numeric import nan_to_null
 from glyco.session import materialize
 
 # Survey candidates per harmonised field, in priority order. The first
@@ -169,7 +170,7 @@ def conform_cohort(raw: DataFrame) -> DataFrame:
     """Resolve aliases and coerce a raw labelled table to the cohort schema.
 
     Columns are found by alias (first present wins); an absent predictor
-    becomes 0, text that is not a number becomes NULL, and the hba1c proxy
+    becomes 0, text that is not a number (``nan`` included) becomes NULL, and the hba1c proxy
     column is carried when present.
     """
     cols = [F.col("patient_id").cast("long").alias("patient_id")] if "patient_id" in raw.columns \
@@ -184,9 +185,9 @@ def conform_cohort(raw: DataFrame) -> DataFrame:
         elif dtype == "int":
             cols.append(F.col(name).cast("string").try_cast("double").try_cast("int").alias(field))
         else:
-            cols.append(F.col(name).cast("string").try_cast("double").alias(field))
+            cols.append(nan_to_null(F.col(name).cast("string").try_cast("double")).alias(field))
     hba1c = resolve_column(raw, ("hba1c", "LBXGH"))
-    cols.append((F.col(hba1c).cast("string").try_cast("double") if hba1c
+    cols.append((nan_to_null(F.col(hba1c).cast("string").try_cast("double")) if hba1c
                  else F.lit(None).cast("double")).alias("hba1c"))
     return raw.select(*cols)
 

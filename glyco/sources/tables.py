@@ -1,9 +1,9 @@
 """Declared schemas and readers for the input tables.
 
-Every reader passes an explicit schema, so no job depends on schema
-inference and a missing or retyped column fails at plan time. Readers return
-lazy DataFrames: Catalyst prunes the columns and pushes filters into the
-Parquet scan.
+Columns that a table has are read with their declared types; columns that it
+lacks stay absent, so jobs can look for another candidate or stop with an
+error. Readers return lazy DataFrames: Catalyst prunes the columns and pushes
+filters into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -83,8 +83,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the columns that one table in ``data_dir`` has, declared ones first."""
+    path = table_path(data_dir, name)
+    found = {f.name: f for f in spark.read.parquet(path).schema}
+    declared = [f for f in SCHEMAS[name] if f.name in found]
+    others = [f for c, f in found.items() if c not in SCHEMAS[name].names]
+    return spark.read.schema(T.StructType(declared + others)).parquet(path)
 
 
 def read_cohort_csv(spark: SparkSession, path: str, header: bool = True,

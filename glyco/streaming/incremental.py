@@ -25,6 +25,7 @@ disk per partition rather than in executor memory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from glyco.operators import intake as intake_ops
 from glyco.operators import reports
 from glyco.plans.common import frozen_models
 from glyco.plans.intake_jobs import is_pending
-from glyco.session import new_output_dir
+from glyco.session import work_root
 from glyco.sources.model_table import LinearModel
 from glyco.sources.tables import INTAKE_SUBMISSIONS, table_path
 
@@ -121,10 +122,16 @@ def read_results(spark: SparkSession, out_root: str) -> DataFrame:
 
 def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the intake table to completion and return the
-    scored rows (one per pending submission)."""
-    out_root = new_output_dir(spark, "incremental_scoring")
+    scored rows (one per pending submission).
+
+    Results and checkpoint have one place for each source, so a second run
+    resumes: it adds nothing for files that were already scored.
+    """
+    source = table_path(data_dir, "intake_submissions")
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    out_root = os.path.join(root, "incremental_scoring", hashlib.sha256(source.encode()).hexdigest()[:16])
     query = start_incremental_scoring(
-        spark, table_path(data_dir, "intake_submissions"), frozen_models(spark, data_dir),
+        spark, source, frozen_models(spark, data_dir),
         out_root, os.path.join(out_root, "_checkpoint"))
     query.awaitTermination()
     return read_results(spark, out_root)

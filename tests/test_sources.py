@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glyco.operators.cohort import conform_cohort, prepare_training_cohort
+from glyco.operators.cohort import SURVEY_CANDIDATES, conform_cohort, prepare_training_cohort, resolve_column
 from glyco.plans.common import frozen_models
 from glyco.plans.intake_jobs import merge_results
 from glyco.sources.sinks import write_table
-from glyco.sources.tables import read_cohort_csv, read_intake_csv
+from glyco.sources.tables import read_cohort_csv, read_intake_csv, read_table
 
 
 def _write_text(path, text: str) -> str:
@@ -79,10 +79,11 @@ def test_unknown_format_is_refused(spark, tmp_path):
 # Made-up cohort rows: padded header names, a word where a number belongs,
 # an alias header ("Diabetes") for the label and a minor who must be dropped.
 COHORT_CSV = """ patient_id ,pregnancies, glucose ,blood_pressure,skin_thickness,insulin,bmi,pedigree,age,Diabetes
-1,4,161,81,22,95,29.9,0.418,57,1
-2,0,93,77,18,60,24.2,0.205,39,0
-3,2,n/a,69,0,0,27.7,0.511,44,1
-4,0,111,75,25,70,21.4,0.3,15,0
+1,3,200,90,30,100,35.0,0.5,60,1
+2,0,100,70,20,50,25.0,0.2,40,0
+3,2,n/a,80,0,0,30.0,0.4,50,1
+4,0,110,75,25,75,20.0,0.3,15,0
+5,1,nan,75,25,75,28.0,0.3,45,0
 """
 
 
@@ -92,10 +93,10 @@ def test_cohort_csv_with_header_resolves_aliases_and_coerces(spark, tmp_path):
     assert "glucose" in raw.columns and "patient_id" in raw.columns
     conformed = conform_cohort(raw)
     rows = {r["patient_id"]: r for r in conformed.collect()}
-    assert rows[3]["glucose"] is None
-    assert rows[1]["glucose"] == 161.0 and rows[1]["outcome"] == 1
+    assert rows[3]["glucose"] is None and rows[5]["glucose"] is None
+    assert rows[1]["glucose"] == 200.0 and rows[1]["outcome"] == 1
     prepared = {r["patient_id"]: r for r in prepare_training_cohort(conformed).collect()}
-    # Row 3 has no usable glucose and row 4 is a minor: both are dropped.
+    # Rows 3 and 5 have no usable glucose and row 4 is a minor: all are dropped.
     assert sorted(prepared) == [1, 2]
 
 
@@ -105,7 +106,7 @@ def test_cohort_csv_without_header_takes_supplied_names(spark, tmp_path):
     names = ["patient_id", "pregnancies", "glucose", "blood_pressure", "skin_thickness",
              "insulin", "bmi", "pedigree", "age", "outcome"]
     raw = read_cohort_csv(spark, path, header=False, names=names)
-    assert raw.columns == names and raw.count() == 4
+    assert raw.columns == names and raw.count() == 5
     with pytest.raises(ValueError):
         read_cohort_csv(spark, path, header=False)
 
@@ -149,3 +150,12 @@ def test_intake_csv_without_result_columns_is_refused(spark, tmp_path):
     path = _write_text(tmp_path / "intake_bad.csv", "submission_id,gender\n1,F\n")
     with pytest.raises(ValueError):
         read_intake_csv(spark, path)
+
+
+def test_columns_that_a_table_lacks_stay_absent(spark, small_dir, tmp_path):
+    for name, gone in (("survey_labs", "LBXGLU"), ("intake_submissions", "explanation")):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").drop(gone).write.parquet(str(tmp_path / f"{name}.parquet"))
+    labs = read_table(spark, str(tmp_path), "survey_labs")
+    assert resolve_column(labs, SURVEY_CANDIDATES["glucose"][1]) == "LBXSGL"
+    with pytest.raises(ValueError, match="explanation"):
+        merge_results(read_table(spark, str(tmp_path), "intake_submissions"), frozen_models(spark, small_dir))

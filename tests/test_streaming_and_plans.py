@@ -106,3 +106,9 @@ def test_batch_merge_plan_has_no_join(spark, odd_dir):
                                        frozen_models(spark, odd_dir))
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_second_scoring_run_adds_nothing(spark, small_dir):
+    first = incremental.incremental_scoring(spark, small_dir).count()
+    again = incremental.incremental_scoring(spark, small_dir)
+    assert again.count() == first == again.select("submission_id").distinct().count() > 0
