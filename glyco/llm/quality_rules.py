@@ -2,7 +2,8 @@
 
 A document is described by three histograms: its characters by class, its
 words among the most common ones of several languages, and first against
-repeated uses of its words. Each is compared with the reference of every
+repeated uses of its words inside stretches of 50 words, whose shares don't
+change with the length of the text. Each is compared with the reference of every
 language in the corpus by the Jensen-Shannon distance, and the nearest one
 counts. References are measured over all documents. Short texts have uneven
 histograms, so each comparison needs a minimum length.
@@ -28,6 +29,8 @@ CHARACTER_CLASSES = (r"\p{Lu}", r"[0-9]", r"[.,;:!?'\"()-]", r"[#*$%&|<>]")
 VOCABULARY = sorted({w for own in COMMON_WORDS.values() for w in own})
 #: Words in which repeats are looked for.
 WINDOW = 8
+#: Words of a stretch in which first and repeated uses are counted.
+STRETCH = 50
 #: Largest distance and least number of words of each comparison.
 LIMITS = {"characters": (0.2, 50), "common": (0.24, 100), "repeats": (0.35, 50)}
 
@@ -52,6 +55,14 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, _let(hashes, count)).otherwise(0).cast("long")
 
 
+def first_uses(words: Column) -> Column:
+    """Distinct words of each 50-word stretch; the last stretch ends with the text."""
+    n = F.size(words)
+    last = F.greatest(n - STRETCH, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), F.ceil(last / STRETCH).cast("int")), lambda i: F.size(
+        F.array_distinct(F.slice(words, F.least(i * STRETCH, last) + 1, STRETCH))))
+
+
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -73,16 +84,17 @@ def measure(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns({
         "n_words": F.size("w").cast("long"), "word_chars": F.length(F.array_join("w", "")).cast("long"),
         "n_dup_lines": (F.size("l") - F.size(F.array_distinct("l"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("w")), "n_distinct": F.size(F.array_distinct("w")),
+        "n_repeat_words": repeated_words(F.col("w")), "first": first_uses(F.col("w")),
         "common": F.concat(F.lit(" "), F.array_join("common", "  "), F.lit(" "))})
     classes = [F.col(f"c{i}") for i in range(len(CHARACTER_CLASSES))]
     shares = F.transform(F.array(*[F.lit(f" {v} ") for v in VOCABULARY]), lambda v: (
         (F.octet_length("common") - F.octet_length(F.replace("common", v, F.lit("")))) / F.octet_length(v)))
     words, chars = F.col("n_words"), F.col("word_chars")
+    first, placed = _total(F.col("first")), F.size("first") * F.least(words, F.lit(STRETCH))
     return docs.withColumns({
         "n_symbols": classes[-1], "characters": _histogram(F.array(*classes, chars - sum(classes)), chars),
         "common": _let(shares, lambda s: _histogram(F.concat(s, F.array(words - _total(s))), words)),
-        "repeats": _histogram(F.array(F.col("n_distinct"), words - F.col("n_distinct")), words)})
+        "repeats": _histogram(F.array(first, placed - first), placed)})
 
 
 def _total(values: Column) -> Column:

@@ -120,6 +120,17 @@ def test_quality_rules_count_and_judge(odd):
     assert set(quality_rules.accepted(odd).columns) == set(odd.columns)
 
 
+def test_quality_rules_keep_clean_texts_of_any_length(spark):
+    # Made-up words, used as unevenly as those of a natural text.
+    rng = random.Random(8)
+    vocabulary = list(dict.fromkeys(prose(9, 30_000).split()))
+    uses = [1 / (rank + 10) for rank in range(len(vocabulary))]
+    rows = [(i, " ".join(rng.choices(vocabulary, uses, k=n)), "en", 1) for i, n in enumerate([300] * 20 + [100_000])]
+    rows.append((99, " ".join(rng.choices(vocabulary[:4], k=100_000)), "en", 1))
+    kept = {r["doc_id"]: r["rules"]["kept"] for r in quality_rules.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {**dict.fromkeys(range(21), True), 99: False}
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, odd):
     rows = [(i, prose(i) + (" vileword" if i % 3 == 0 else "") if i % 2 else " ".join(["spam### $$$"] * 30), "en", 1)
             for i in range(300)]
