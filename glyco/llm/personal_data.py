@@ -102,27 +102,28 @@ def identifiers(text: Column) -> Column:
 def disclosing_words(docs: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
     """(doc_id, digest, terms): words to remove from texts with identifiers.
 
-    ``docs`` has doc_id, text and their identifiers in ``found``. A word
-    counts near an identifier once per distinct passage, so copies of a text
-    prove nothing; it needs ``support`` such passages and ``share`` of the
-    identifier's information.
+    ``docs`` has doc_id, text and their identifiers in ``found``. Identifiers,
+    words and both together are counted in documents. A word needs ``share``
+    of the identifier's information, and to stand near it in ``support``
+    different texts, so copies of one text prove nothing.
     """
     spark = docs.sparkSession
     start = F.greatest(F.col("e.start") - REACH, F.lit(0))
-    near = where_computed(docs, F.size("found") > 0).select("doc_id", F.xxhash64("text").alias("digest"), "text",
-                                                  F.explode("found").alias("e")) \
-        .select("doc_id", "digest", F.sha2(F.lower("e.value"), 256).alias("e"), start.alias("from"),
+    near = where_computed(docs, F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()) \
+        .select("row", "doc_id", F.xxhash64("text").alias("digest"), "text", F.explode("found").alias("e")) \
+        .select("row", "doc_id", "digest", F.sha2(F.lower("e.value"), 256).alias("e"), start.alias("from"),
                 F.substring("text", start + 1, F.col("e.end") - start + REACH).alias("passage"))
     near = materialize(near.withColumn("words", located(F.col("passage"), NEAR_WORD)), spark, "passages")
-    terms = near.select("doc_id", "digest", "e", F.xxhash64("passage").alias("p"), "from", F.explode("words").alias("w")) \
-        .select("doc_id", "digest", "e", "p", F.lower("w.value").alias("word"),
+    terms = near.select("row", "doc_id", "digest", "e", "from", F.explode("words").alias("w")) \
+        .select("row", "doc_id", "digest", "e", F.lower("w.value").alias("word"),
                 (F.col("from") + F.col("w.start")).alias("start"), (F.col("from") + F.col("w.end")).alias("end"))
-    joint = materialize(terms.groupBy("e", "word").agg(F.countDistinct("p").alias("both"))
-                        .where(F.col("both") >= support), spark, "joint")
+    joint = materialize(terms.groupBy("e", "word").agg(
+        F.countDistinct("row").alias("both"), F.countDistinct("digest").alias("texts"))
+        .where(F.col("texts") >= support), spark, "joint")
     total = docs.count()
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     seen = words.groupBy("word").agg(F.count("*").alias("word_docs"))
-    whole = near.groupBy("e").agg(F.countDistinct(F.xxhash64("passage")).alias("e_docs"))
+    whole = near.groupBy("e").agg(F.countDistinct("row").alias("e_docs"))
     own = -F.log(F.col("e_docs") / F.lit(float(max(total, 1))))
     told = F.log(F.col("both") * float(max(total, 1)) / (F.col("e_docs") * F.greatest("word_docs", "both")))
     disclosed = joint.join(seen, "word").join(whole, "e").where((own > 0) & (told >= share * own)).select("e", "word")

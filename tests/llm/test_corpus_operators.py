@@ -113,6 +113,18 @@ def test_personal_data_spans_and_removal(spark):
     assert clean[20] == rows[16][1]
 
 
+def test_disclosing_words_where_texts_repeat(spark):
+    # Invented names and addresses.
+    contact = f"{prose(1, 20)} quizzwort answers at q@mail.example {prose(2, 20)}"
+    texts = [f"{prose(i, 30)} zorblax writes from z@mail.example {prose(i + 9, 30)}" for i in range(3)] * 20
+    texts += [f"{prose(i, 30)} {contact} {prose(i + 9, 30)}" for i in range(20, 25)]
+    texts += [f"{prose(40, 30)} vextrum has v@mail.example {prose(41, 30)}"] * 5
+    texts += [prose(i, 20) for i in range(100, 200)]
+    clean = [r["text"] for r in personal_data.without_personal_data(
+        spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)).collect()]
+    assert [sum(name in t for t in clean) for name in ("zorblax", "quizzwort", "vextrum")] == [0, 0, 5]
+
+
 def test_quality_rules_count_and_judge(odd):
     got = {r["doc_id"]: r["rules"] for r in quality_rules.judge(odd).collect()}
     assert got[0]["n_words"] == 0 and got[0]["base_failed"] and not got[2]["kept"]
