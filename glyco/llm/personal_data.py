@@ -8,7 +8,8 @@ about an identifier e is measured by their co-occurrence,
     information(e; w) = log P(e, w) / (P(e) P(w)),
 
 and where it reaches a given share of what the identifier itself reveals,
--log P(e), the word is removed along with it.
+-log P(e), the word is removed along with it, at all its places in every text
+that holds the identifier.
 
 Everything is an SQL expression or a join of small tables; texts never cross
 a shuffle except those with words to remove.
@@ -35,12 +36,14 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]{2}|[0-9][\x20-][0-9]", "phone": r"\+[0-9]"}
 TERM = "term"
 KINDS = (*PATTERNS, TERM)
-#: Characters around an identifier in which words can disclose it.
+#: Characters around an identifier in which words are found to disclose it.
 REACH = 60
-NEAR_WORD = r"(?<=[\s(])[\p{L}]{4,}(?=[\s.,;:!?)])"
+#: Letters with their marks, and a word between two other characters.
+LETTER, OTHER = r"[\p{L}\p{M}]", r"[^\p{L}\p{M}]"
+WORD = rf"(?<={OTHER}){LETTER}++(?={OTHER})"
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """Matches of ``pattern`` in order: start, end (exclusive) and value.
 
     The pieces between matches have the lengths that the starts add up from.
@@ -99,8 +102,24 @@ def identifiers(text: Column) -> Column:
     return F.sort_array(F.concat(*[identified(text, i, k) for i, k in enumerate(PATTERNS)]))
 
 
+def nearby(text: Column, found: Column) -> Column:
+    """Per identifier in ``found``: its digest ``e`` and the lower-case ``words`` around it.
+
+    Words that the reach cuts in two are left out; spaces around the text let
+    its first and last word count.
+    """
+    def near(padded: Column, e: Column) -> Column:
+        start = F.greatest(e["start"] - REACH, F.lit(0))
+        passage = F.substring(padded, start + 1, e["end"] + REACH - start + 2)
+        words = F.transform(F.regexp_extract_all(passage, F.lit(WORD), F.lit(0)), F.lower)
+        return F.struct(F.sha2(F.lower(e["value"]), 256).alias("e"), F.array_distinct(words).alias("words"))
+
+    padded = F.array(F.concat(F.lit(" "), text, F.lit(" ")))
+    return F.flatten(F.transform(padded, lambda t: F.transform(found, lambda e: near(t, e))))
+
+
 def disclosing_words(docs: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
-    """(doc_id, digest, terms): words to remove from texts with identifiers.
+    """(doc_id, digest, words): words to remove from texts with identifiers.
 
     ``docs`` has doc_id, text and their identifiers in ``found``. Identifiers,
     words and both together are counted in documents. A word needs ``share``
@@ -108,27 +127,38 @@ def disclosing_words(docs: DataFrame, share: float = 0.8, support: int = 3) -> D
     different texts, so copies of one text prove nothing.
     """
     spark = docs.sparkSession
-    start = F.greatest(F.col("e.start") - REACH, F.lit(0))
-    near = where_computed(docs, F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()) \
-        .select("row", "doc_id", F.xxhash64("text").alias("digest"), "text", F.explode("found").alias("e")) \
-        .select("row", "doc_id", "digest", F.sha2(F.lower("e.value"), 256).alias("e"), start.alias("from"),
-                F.substring("text", start + 1, F.col("e.end") - start + REACH).alias("passage"))
-    near = materialize(near.withColumn("words", located(F.col("passage"), NEAR_WORD)), spark, "passages")
-    terms = near.select("row", "doc_id", "digest", "e", "from", F.explode("words").alias("w")) \
-        .select("row", "doc_id", "digest", "e", F.lower("w.value").alias("word"),
-                (F.col("from") + F.col("w.start")).alias("start"), (F.col("from") + F.col("w.end")).alias("end"))
-    joint = materialize(terms.groupBy("e", "word").agg(
+    near = materialize(where_computed(docs, F.size("found") > 0).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("digest"),
+        F.explode(nearby(F.col("text"), F.col("found"))).alias("near"))
+        .select("row", "doc_id", "digest", "near.*"), spark, "nearby")
+    joint = materialize(near.select("row", "digest", "e", F.explode("words").alias("word")).groupBy("e", "word").agg(
         F.countDistinct("row").alias("both"), F.countDistinct("digest").alias("texts"))
         .where(F.col("texts") >= support), spark, "joint")
     total = docs.count()
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    seen = words.groupBy("word").agg(F.count("*").alias("word_docs"))
+    words = F.array_distinct(F.transform(F.array_distinct(F.split("text", OTHER + "+")), F.lower))
+    seen = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("word_docs"))
     whole = near.groupBy("e").agg(F.countDistinct("row").alias("e_docs"))
     own = -F.log(F.col("e_docs") / F.lit(float(max(total, 1))))
-    told = F.log(F.col("both") * float(max(total, 1)) / (F.col("e_docs") * F.greatest("word_docs", "both")))
-    disclosed = joint.join(seen, "word").join(whole, "e").where((own > 0) & (told >= share * own)).select("e", "word")
-    return terms.join(disclosed, ["e", "word"]).groupBy("doc_id", "digest").agg(F.collect_set(F.struct(
-        "start", F.lit(len(PATTERNS)).alias("kind"), "end", F.col("word").alias("value"))).alias("terms"))
+    told = F.log(F.col("both") * float(max(total, 1)) / (F.col("e_docs") * F.col("word_docs")))
+    disclosed = joint.join(seen, "word").join(whole, "e").where((own > 0) & (told >= share * own)) \
+        .groupBy("e").agg(F.collect_set("word").alias("words"))
+    return near.select("doc_id", "digest", "e").distinct().join(disclosed, "e").groupBy("doc_id", "digest").agg(
+        F.array_distinct(F.flatten(F.collect_set("words"))).alias("words"))
+
+
+def occurrences(text: Column, words: Column, found: Column) -> Column:
+    """Spans of all places of lower-case ``words`` in ``text`` outside the spans ``found``."""
+    written = F.filter(F.array_distinct(F.split(text, OTHER + "+")), lambda w: F.array_contains(words, F.lower(w)))
+
+    def places(either: Column) -> Column:
+        pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), either, F.lit(f")(?!{LETTER})"))
+        outside = F.filter(located(text, pattern), lambda m: ~F.exists(
+            found, lambda e: (e["start"] < m["end"]) & (m["start"] < e["end"])))
+        return F.transform(outside, lambda m: F.struct(
+            m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end"),
+            F.lower(m["value"]).alias("value")))
+
+    return F.flatten(F.transform(F.filter(F.array(F.array_join(written, "|")), lambda x: x != ""), places))
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
@@ -146,10 +176,11 @@ def _found(docs: DataFrame, share: float, support: int) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"),
                        F.col("doc_id"), text.alias("text")).withColumn("found", identifiers(F.col("text")))
-    terms = disclosing_words(held.select("doc_id", "text", "found"), share, support)
-    terms = materialize(terms, docs.sparkSession, "disclosing")
-    spans = F.when(F.col("terms").isNull(), F.col("found")).otherwise(F.sort_array(F.concat("found", "terms")))
-    return held.withColumn("digest", F.xxhash64("text")).join(terms, ["doc_id", "digest"], "left") \
+    words = disclosing_words(held.select("doc_id", "text", "found"), share, support)
+    words = materialize(words, docs.sparkSession, "disclosing")
+    terms = occurrences(F.col("text"), F.col("words"), F.col("found"))
+    spans = F.when(F.col("words").isNull(), F.col("found")).otherwise(F.sort_array(F.concat("found", terms)))
+    return held.withColumn("digest", F.xxhash64("text")).join(words, ["doc_id", "digest"], "left") \
         .select("d", "text", spans.alias("spans"))
 
 

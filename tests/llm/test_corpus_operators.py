@@ -125,6 +125,18 @@ def test_disclosing_words_where_texts_repeat(spark):
     assert [sum(name in t for t in clean) for name in ("zorblax", "quizzwort", "vextrum")] == [0, 0, 5]
 
 
+def test_disclosing_words_go_from_the_whole_text(spark):
+    # An invented person and address.
+    texts = [f"Zorblax ({prose(i, 100)}) ZO! {prose(i + 9, 40)} Zo Zorblax: zo@mail.example {prose(i + 20, 100)} «Zo»" for i in range(4)]
+    texts += [f"zorblax@mail.example {prose(i, 20)}" for i in range(50, 53)] + [prose(i, 20) for i in range(100, 200)]
+    rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(999, "Zozo and Zo", "x", 1)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    for i in range(4):
+        assert "zo" not in clean[i].lower() and clean[i].startswith("[term] (") and clean[i].endswith("«[term]»")
+        assert clean[i].count("[email]") == 1
+    assert clean[4].startswith("[email] ") and clean[999] == "Zozo and Zo"
+
+
 def test_quality_rules_count_and_judge(odd):
     got = {r["doc_id"]: r["rules"] for r in quality_rules.judge(odd).collect()}
     assert got[0]["n_words"] == 0 and got[0]["base_failed"] and not got[2]["kept"]
