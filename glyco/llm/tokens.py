@@ -4,7 +4,8 @@ Byte-level BPE never merges across the pieces its split pattern yields. A
 worker therefore asks the library's model once per distinct piece and looks
 repeated ones up, which makes a corpus several times cheaper to encode. Texts
 with characters outside Latin-1, whose letters the pattern here doesn't list,
-and tokenizers of another kind are encoded whole by the library.
+texts that contain an added token such as an end mark, and tokenizers of
+another kind are encoded whole by the library.
 """
 
 from __future__ import annotations
@@ -39,13 +40,13 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             kind = json.load(f)
         split = kind.get("pre_tokenizer") or {}
         self.by_piece = (kind["model"]["type"] == "BPE" and not kind.get("normalizer")
                          and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space"))
+        self.added = [t["content"] for t in kind.get("added_tokens") or []]
         self.model, self.alphabet = self.tokenizer.model, byte_alphabet()
         self.known: dict[str, bytes] = {}
 
@@ -58,7 +59,7 @@ class Encoder:
         """Ids of ``text``; none for a null or empty one."""
         if not text:
             return b""
-        if self.by_piece:
+        if self.by_piece and not any(t in text for t in self.added):
             try:
                 text.encode("latin-1")
             except UnicodeEncodeError:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import random
 from array import array
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from glyco.llm import language_id, language_model, packing, personal_data, quality_model, quality_rules, token_codes
 from glyco.llm import toxicity
 from glyco.llm.components import connected_components
 from glyco.llm.decontaminate import find_leaks
 from glyco.llm.near_duplicates import near_duplicates
-from glyco.llm.tokens import encoder
+from glyco.llm.tokens import DEFAULT_FILE, encoder
 
 DOCS = "doc_id long, text string, lang string, component_id int"
 
@@ -40,13 +42,22 @@ def test_token_codes_round_trip_and_random_access(spark, odd, tmp_path):
     back = sorted(token_codes.read_documents(spark, str(tmp_path / "codes")).collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in back] == [0, 1, 2, 3, 4, 5, 6, 7, 7]
     texts = {r["doc_id"]: r["text"] or "" for r in odd.collect()}
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
     at = 0
     for r in back:
-        whole = array("I", [*encoder().tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 2]).tobytes()
+        whole = array("I", [*library.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 2]).tobytes()
         assert (r["start"], bytes(r["ids"])) == (at, whole)
         at += r["n_tokens"]
 
 
+def test_ids_of_texts_with_added_tokens():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    for text in ("<|endoftext|>", "one <|endoftext|> two<|endoftext|>", "日本 <|endoftext|>", "<|endoftext |> it's"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder().encode(text) == array("I", ids).tobytes()
+        assert ids.count(50256) == text.count("<|endoftext|>")
+
+
 def test_packing_places_every_id_once(odd):
     pieces = packing.pack(odd, length=64).collect()
     filled = {}
