@@ -19,6 +19,7 @@ from glyco.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    repeated_passages,
     token_codes,
     toxicity,
 )
@@ -101,3 +102,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for i, k in enumerate(kinds)]
     return found.select("doc_id", *counts, F.sha2(personal_data.described(F.col("spans"), kinds), 256).alias("base_sha256"),
                         personal_data.described(F.col("spans")).alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages that occur more than once in the corpus and digest what is left of each document."""
+    left = repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
