@@ -203,15 +203,16 @@ def metabolic_pattern(g: Column, i: Column) -> Column:
 
 
 # --- measurement levels: (metric, input column, [(test, level)], last level)
-# A test is (operator, cut); branches are numbered from 1 in this order.
+# A test is (operator, cut); branches are numbered from 1 in this order. Ranges
+# of one level stay apart because each has its own description.
 METRIC_LEVELS: list[tuple[str, str, list[tuple[str, float, str]], str]] = [
     ("glucose", "glucose", [("<", 70, "critical"), ("<", 100, "ok"), ("<", 126, "warn")], "high"),
     ("bmi", "bmi", [("<", 18.5, "warn"), ("<", 25, "ok"), ("<", 30, "warn")], "high"),
     ("pressure", "blood_pressure", [("=", 0, "info"), ("<", 80, "warn"), ("<", 120, "ok"),
-                                    ("<", 140, "warn")], "high"),
-    ("age", "age", [("<", 30, "ok"), ("<", 60, "warn")], "high"),
+                                    ("<", 130, "warn"), ("<", 140, "warn")], "high"),
+    ("age", "age", [("<", 30, "ok"), ("<", 45, "warn"), ("<", 60, "warn")], "high"),
     ("insulin", "insulin", [("<", 5, "critical"), ("<=", 25, "ok"), ("<=", 100, "warn")], "high"),
-    ("pregnancies", "pregnancies", [("<=", 2, "ok"), ("<=", 4, "warn")], "high"),
+    ("pregnancies", "pregnancies", [("=", 0, "ok"), ("<=", 2, "ok"), ("<=", 4, "warn")], "high"),
 ]
 
 _OPS = {"<": lambda v, x: v < x, "<=": lambda v, x: v <= x, "=": lambda v, x: v == x}

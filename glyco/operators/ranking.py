@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyco.session import materialize
+
 MIN_BUCKETS = 1024
 BUCKETS_PER_PARTITION = 4
 
@@ -99,48 +101,56 @@ def long_scores(df: DataFrame, by: list[str], label: str, scores: dict[str, Colu
 
 
 def roc_points(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
-    """Cumulative (fp, tp) at each distinct score, descending, with the
-    point index ``idx`` from 1 and group totals."""
-    counts = score_label_counts(df, by, score, label).withColumn("one", F.lit(1))
-    cum = running_sum(counts, by, score, ["pos", "neg", "one"], descending=True)
-    totals = counts.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                                     F.count(F.lit(1)).alias("n_points"))
-    return cum.join(totals, by, "inner").select(
-        *by, F.col(score).alias("threshold"), F.col("cum_one").alias("idx"),
-        F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"),
-        "positives", "negatives", "n_points")
+    """Distinct scores of each group with their counts ``pos`` and ``neg``, the
+    cumulative ``tp`` and ``fp`` from the highest score down, the counts of the
+    next lower score (NULL at the last) and the group's totals.
+
+    The next score is the next row of the same range bucket; the last row of a
+    bucket takes it from the table of bucket totals.
+    """
+    counts = score_label_counts(df, by, score, label)
+    counts = counts.withColumn("_b", _bucket(F.col(score), 0.0, 1.0, default_buckets(df)))
+    here = F.struct("pos", "neg")
+    totals = counts.groupBy(*by, "_b").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"),
+                                           F.max_by(here, score).alias("first"))
+    down = Window.partitionBy(*by).orderBy(F.col("_b").desc())
+    before, whole = down.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*by)
+    edges = totals.select(
+        *[F.col(k).alias(f"_key_{k}") for k in [*by, "_b"]],
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_off_{v}") for v in "pn"],
+        F.lead("first").over(down).alias("_next"),
+        F.sum("p").over(whole).alias("positives"), F.sum("n").over(whole).alias("negatives"))
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in [*by, "_b"]])
+    rows = Window.partitionBy(*by, "_b").orderBy(F.col(score).desc())
+    so_far = rows.rowsBetween(Window.unboundedPreceding, 0)
+    return counts.join(edges, same).select(
+        *by, F.col(score).alias("threshold"), "pos", "neg",
+        (F.col("_off_p") + F.sum("pos").over(so_far)).alias("tp"),
+        (F.col("_off_n") + F.sum("neg").over(so_far)).alias("fp"),
+        F.coalesce(F.lead(here).over(rows), F.col("_next")).alias("next"), "positives", "negatives")
 
 
 def roc_curve(df: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
-    """ROC points per group starting at (0, 0), collinear inner points
-    dropped, numbered from 0 in curve order.
+    """ROC points per group, numbered from 0 in curve order.
 
-    Neighbours are found by equi-joins on the point index, and the kept
-    points are renumbered with the bucketed running sum, so no step needs
-    all points of a group in one task.
+    Each distinct score gives a point. The first and the last stay; one between
+    them is dropped if it halves the way between its neighbours, which is when
+    the score and the next lower one have equal counts. (0, 0) is then put in
+    front. The points are written once and numbered from there, so the scores
+    are read once, and no step needs all points of a group in one task.
     """
     if not by:
         return roc_curve(df.withColumn("_all", F.lit(0)), ["_all"], score, label).drop("_all")
     pts = roc_points(df, by, score, label)
-    start = pts.select(*by, "positives", "negatives", "n_points").dropDuplicates(by).select(
-        *by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("idx"),
-        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"),
-        "positives", "negatives", "n_points")
-    curve = pts.unionByName(start)
-    prev = curve.select(*by, (F.col("idx") + 1).alias("idx"), F.col("fp").alias("fp_prev"),
-                        F.col("tp").alias("tp_prev"))
-    nxt = curve.select(*by, (F.col("idx") - 1).alias("idx"), F.col("fp").alias("fp_next"),
-                       F.col("tp").alias("tp_next"))
-    c = curve.join(prev, [*by, "idx"], "left").join(nxt, [*by, "idx"], "left")
-    collinear = ((F.col("fp_next") - 2 * F.col("fp") + F.col("fp_prev")) == 0) & \
-                ((F.col("tp_next") - 2 * F.col("tp") + F.col("tp_prev")) == 0)
-    inner = F.col("fp_prev").isNotNull() & F.col("fp_next").isNotNull()
-    kept = c.filter(~(inner & collinear)).withColumn("one", F.lit(1))
-    # Renumber: the index order is the curve order, scaled into [0, 1].
-    kept = kept.withColumn("_pos", F.col("idx") / (F.col("n_points") + 1))
-    numbered = running_sum(kept, by, "_pos", ["one"], descending=False)
-    return numbered.select(
-        *by, (F.col("cum_one") - 1).cast("int").alias("point"), "threshold",
+    first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+    kept = pts.where(first | F.col("next").isNull() | (F.col("next") != F.struct("pos", "neg")))
+    kept = materialize(kept.withColumn("one", F.lit(1)).drop("next"), df.sparkSession, "roc_points")
+    numbered = running_sum(kept, by, "threshold", ["one"], descending=True)
+    start = kept.where(first).select(*by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
+                                     F.lit(0).alias("fp"), F.lit(0).alias("tp"), "positives", "negatives")
+    return numbered.select(*by, F.col("cum_one").cast("int").alias("point"), "threshold", "fp", "tp", "positives",
+                           "negatives").union(start).select(
+        *by, "point", "threshold",
         F.when(F.col("negatives") > 0, F.col("fp") / F.col("negatives")).alias("fpr"),
         F.when(F.col("positives") > 0, F.col("tp") / F.col("positives")).alias("tpr"))
 

@@ -301,16 +301,16 @@ pts AS (
     row_number() OVER (PARTITION BY cohort ORDER BY p DESC) AS idx,
     sum(neg) OVER (PARTITION BY cohort ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS fp,
     sum(pos) OVER (PARTITION BY cohort ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS tp
-  FROM cnt
-  UNION ALL SELECT cohort, NULL, 0, 0, 0 FROM tot),
+  FROM cnt),
 nb AS (
   SELECT *, lag(fp) OVER w AS fp_prev, lead(fp) OVER w AS fp_next, lag(tp) OVER w AS tp_prev,
          lead(tp) OVER w AS tp_next
   FROM pts WINDOW w AS (PARTITION BY cohort ORDER BY idx)),
 kept AS (
-  SELECT * FROM nb
+  SELECT cohort, threshold, idx, fp, tp FROM nb
   WHERE fp_prev IS NULL OR fp_next IS NULL
-     OR NOT (fp_next - 2 * fp + fp_prev = 0 AND tp_next - 2 * tp + tp_prev = 0)),
+     OR NOT (fp_next - 2 * fp + fp_prev = 0 AND tp_next - 2 * tp + tp_prev = 0)
+  UNION ALL SELECT cohort, NULL, 0, 0, 0 FROM tot),
 curve AS (
   SELECT k.cohort, CAST(row_number() OVER (PARTITION BY k.cohort ORDER BY idx) - 1 AS INTEGER) AS point,
          k.threshold, CASE WHEN t.negatives > 0 THEN fp / t.negatives END AS fpr,

@@ -282,11 +282,12 @@ UNION ALL
 SELECT submission_id, 'pressure', p,
        CASE WHEN p = 0 THEN 'info' WHEN p < 80 THEN 'warn' WHEN p < 120 THEN 'ok' WHEN p < 140 THEN 'warn'
             ELSE 'high' END,
-       CASE WHEN p = 0 THEN 1 WHEN p < 80 THEN 2 WHEN p < 120 THEN 3 WHEN p < 140 THEN 4 ELSE 5 END FROM v
+       CASE WHEN p = 0 THEN 1 WHEN p < 80 THEN 2 WHEN p < 120 THEN 3 WHEN p < 130 THEN 4
+            WHEN p < 140 THEN 5 ELSE 6 END FROM v
 UNION ALL
 SELECT submission_id, 'age', a,
        CASE WHEN a < 30 THEN 'ok' WHEN a < 60 THEN 'warn' ELSE 'high' END,
-       CASE WHEN a < 30 THEN 1 WHEN a < 60 THEN 2 ELSE 3 END FROM v
+       CASE WHEN a < 30 THEN 1 WHEN a < 45 THEN 2 WHEN a < 60 THEN 3 ELSE 4 END FROM v
 UNION ALL
 SELECT submission_id, 'insulin', i,
        CASE WHEN i < 5 THEN 'critical' WHEN i <= 25 THEN 'ok' WHEN i <= 100 THEN 'warn' ELSE 'high' END,
@@ -294,7 +295,7 @@ SELECT submission_id, 'insulin', i,
 UNION ALL
 SELECT submission_id, 'pregnancies', n,
        CASE WHEN n <= 2 THEN 'ok' WHEN n <= 4 THEN 'warn' ELSE 'high' END,
-       CASE WHEN n <= 2 THEN 1 WHEN n <= 4 THEN 2 ELSE 3 END FROM v
+       CASE WHEN n = 0 THEN 1 WHEN n <= 2 THEN 2 WHEN n <= 4 THEN 3 ELSE 4 END FROM v
 """
 
 RISK_DISTRIBUTION_SQL = f"""

@@ -75,7 +75,25 @@ def test_roc_curve_drops_collinear_points(spark):
     pts = sorted((r["point"], r["fpr"], r["tpr"]) for r in ranking.roc_curve(df, [], "p", "y").collect())
     assert pts[0] == (0, 0.0, 0.0)
     coords = [(f, t) for _, f, t in pts]
-    assert coords == [(0.0, 0.0), (0.0, 0.75), (1.0, 0.75), (1.0, 1.0)]
+    # The point of the highest score stays, though it lies between the start and the next one.
+    assert coords == [(0.0, 0.0), (0.0, 0.25), (0.0, 0.75), (1.0, 0.75), (1.0, 1.0)]
+
+
+def test_roc_curve_equals_a_scan_of_all_points(spark):
+    rng = random.Random(12)
+    data = [(g, round(rng.choice([0.5, 0.51, rng.random()]), rng.choice([2, 5])), rng.randint(0, 1))
+            for g in ("a", "b", None) for _ in range(300)]
+    df = spark.createDataFrame(data, "g STRING, p DOUBLE, y INT")
+    got = sorted((str(r["g"]), r["point"], r["fpr"], r["tpr"]) for r in ranking.roc_curve(df, ["g"], "p", "y").collect())
+    expected = []
+    for g in ("a", "b", None):
+        rows = [(p, y) for gg, p, y in data if gg == g]
+        pts = [(sum(p >= t and not y for p, y in rows), sum(p >= t and y for p, y in rows))
+               for t in sorted({p for p, _ in rows}, reverse=True)]
+        kept = [pt for i, pt in enumerate(pts) if i in (0, len(pts) - 1) or any(
+            pts[i - 1][k] + pts[i + 1][k] != 2 * pt[k] for k in (0, 1))]
+        expected += [(str(g), i, f / pts[-1][0], t / pts[-1][1]) for i, (f, t) in enumerate([(0, 0), *kept])]
+    assert got == sorted(expected)
 
 
 def test_bootstrap_interval_contains_auc(spark):

@@ -139,11 +139,11 @@ def test_assessment_of_rejected_and_accepted_rows(spark):
 
 
 def test_metric_levels_and_range_numbers(spark):
-    df = _typed(spark, [(1, None, None, 69.9, 4.9, 18.4, 0.0, 29, 2),
-                        (2, None, None, 126.0, 25.0, 30.0, 139.9, 60, 5)])
+    df = _typed(spark, [(1, None, None, 69.9, 4.9, 18.4, 0.0, 29, 1),
+                        (2, None, None, 126.0, 25.0, 30.0, 135.0, 50, 5)])
     got = {(r["submission_id"], r["metric"]): (r["level"], r["range_no"])
            for r in reports.metric_status(df).collect()}
     assert got[(1, "glucose")] == ("critical", 1) and got[(1, "pressure")] == ("info", 1)
-    assert got[(1, "insulin")] == ("critical", 1) and got[(1, "pregnancies")] == ("ok", 1)
-    assert got[(2, "glucose")] == ("high", 4) and got[(2, "pressure")] == ("warn", 4)
-    assert got[(2, "age")] == ("high", 3) and got[(2, "pregnancies")] == ("high", 3)
+    assert got[(1, "insulin")] == ("critical", 1) and got[(1, "pregnancies")] == ("ok", 2)
+    assert got[(2, "glucose")] == ("high", 4) and got[(2, "pressure")] == ("warn", 5)
+    assert got[(2, "age")] == ("warn", 3) and got[(2, "pregnancies")] == ("high", 4)
