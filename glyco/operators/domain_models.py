@@ -2,23 +2,25 @@
 
 A shared feature table holds every domain's features (their names do not
 collide), so one cached table serves all fits. Logistic domain models
-compile back to column expressions; boosted models score through MLlib.
+compile back to column expressions; boosted models score in Arrow batches.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
+import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyco.functions.features import DOMAIN_FEATURES, domain_feature_columns
 from glyco.operators import training
-from glyco.operators.training import BoostedPreset, LogisticFit, Scaler
+from glyco.operators.boosting import CELL_BINS, boosted_probability, counted_cells, fit_boosted_together
+from glyco.operators.training import LogisticFit, Scaler
+from glyco.operators.tree_ensemble import BoostedPreset, TreeEnsemble
 from glyco.sources.model_table import DOMAINS
 
 STACK_INPUTS = ["lab_risk", "physical_risk", "demographic_risk"]
@@ -43,30 +45,33 @@ class DomainModel:
     domain: str
     names: list[str]
     logistic: LogisticFit | None = None
-    boosted: GBTClassificationModel | None = None
+    boosted: TreeEnsemble | None = None
 
     def kind(self) -> str:
         return "logistic" if self.logistic is not None else "boosted"
 
 
-def fit_domain(features: DataFrame, domain: str, label: str, c: float | None = 1.0,
-               preset: BoostedPreset | None = None, names: list[str] | None = None) -> DomainModel:
-    names = names or DOMAIN_FEATURES[domain]
-    if preset is not None:
-        return DomainModel(domain, names, boosted=training.fit_boosted(features, names, label, preset))
-    return DomainModel(domain, names, logistic=training.fit_logistic(features, names, label, c=c))
+def fit_domains(features: DataFrame, label: str, c: float = 1.0) -> dict[str, DomainModel]:
+    """Fit a logistic model per domain, side by side."""
+    def fit(domain: str) -> DomainModel:
+        names = DOMAIN_FEATURES[domain]
+        return DomainModel(domain, names, logistic=training.fit_logistic(features, names, label, c=c))
 
-
-def fit_domains(features: DataFrame, label: str, c: float = 1.0,
-                presets: dict[str, BoostedPreset] | None = None,
-                names: dict[str, list[str]] | None = None) -> dict[str, DomainModel]:
-    """Fit the three domain models concurrently (each fit is a Spark job)."""
-    presets = presets or {}
-    names = names or {}
     with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = {d: pool.submit(fit_domain, features, d, label, c, presets.get(d), names.get(d))
-                   for d in DOMAINS}
-        return {d: f.result() for d, f in futures.items()}
+        return dict(zip(DOMAINS, pool.map(fit, DOMAINS)))
+
+
+def fit_boosted_domains(features: DataFrame, label: str, presets: dict[str, BoostedPreset],
+                        names: dict[str, list[str]] | None = None,
+                        bins: dict[str, dict[str, int]] | None = None) -> dict[str, DomainModel]:
+    """Fit a boosted model per domain of ``presets``; ``names`` and ``bins`` replace the usual inputs."""
+    names, bins = names or DOMAIN_FEATURES, {d: (bins or CELL_BINS)[d] for d in presets}
+    inputs = list(dict.fromkeys(n for d in presets for n in [*names[d], *bins[d]]))
+    table = features.select(F.lit(0).alias("fold"), F.col(label).cast("int").alias(label),
+                            *[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in inputs])
+    wanted = [(d, p, -1) for d, p in presets.items()]
+    fits = fit_boosted_together(table, counted_cells(table, label, bins, names), wanted, names)
+    return {d: DomainModel(d, list(m.names), boosted=m) for (d, _, _), (m, _) in zip(wanted, fits)}
 
 
 def score_with(df: DataFrame, models: dict[str, DomainModel]) -> DataFrame:
@@ -78,7 +83,7 @@ def score_with(df: DataFrame, models: dict[str, DomainModel]) -> DataFrame:
         if m.logistic is not None:
             out = out.withColumn(col, m.logistic.probability())
         else:
-            out = training.boosted_probability(m.boosted, out, m.names, col)
+            out = out.withColumn(col, boosted_probability(m.boosted))
         if d != "lab":
             out = out.withColumn(col, F.round(col, 4))
     return out
@@ -98,45 +103,60 @@ def stack_columns(stacker: LogisticFit) -> dict[str, Column]:
 
 # --- model store -------------------------------------------------------------
 
+TERMS = ("domain STRING, kind STRING, term STRING, position INT, coefficient DOUBLE, mean DOUBLE, scale DOUBLE")
+TREES = ("domain STRING, tree INT, features ARRAY<BIGINT>, thresholds ARRAY<DOUBLE>, leaves ARRAY<DOUBLE>, "
+         "covers ARRAY<DOUBLE>")
+
+
 def save_models(spark: SparkSession, models: dict[str, DomainModel], path: str) -> None:
-    """Save domain models: logistic terms and scaler statistics as a small
-    Parquet table, boosted models in MLlib's own format. No patient rows."""
-    rows = []
+    """Save domain models as two small Parquet tables: terms and trees. No patient rows.
+
+    ``terms`` is written last, so a store that has it is complete.
+    """
+    terms, trees = [], []
     for d, m in models.items():
         if m.logistic is not None:
-            fit = m.logistic
-            for term, coef in fit.terms():
-                mean = fit.scaler.means.get(term) if fit.scaler and term != "intercept" else None
-                scale = fit.scaler.scales.get(term) if fit.scaler and term != "intercept" else None
-                rows.append((d, "logistic", term, float(coef), mean, scale))
+            scaler = m.logistic.scaler
+            for i, (term, coef) in enumerate(m.logistic.terms()):
+                own = scaler if scaler and i else None
+                terms.append((d, "logistic", term, i, float(coef), own and own.means[term], own and own.scales[term]))
         else:
-            m.boosted.write().overwrite().save(os.path.join(path, f"boosted_{d}"))
-            rows.append((d, "boosted", json.dumps(m.names), 0.0, None, None))
-    spark.createDataFrame(rows, "domain STRING, kind STRING, term STRING, coefficient DOUBLE, "
-                                "mean DOUBLE, scale DOUBLE").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, "terms"))
+            terms += [(d, "boosted", n, i, m.boosted.base, None, None) for i, n in enumerate(m.names)]
+            trees += [(d, i, *[x[i].tolist() for x in m.boosted.parts()]) for i in range(len(m.boosted.leaves))]
+    spark.createDataFrame(trees, TREES).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "trees"))
+    spark.createDataFrame(terms, TERMS).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "terms"))
+
+
+def has_models(spark: SparkSession, path: str) -> bool:
+    """Whether a store holds models of all three domains."""
+    try:
+        terms = spark.read.parquet(os.path.join(path, "terms"))
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return {r[0] for r in terms.select("domain").distinct().collect()} >= set(DOMAINS)
 
 
 def load_models(spark: SparkSession, path: str) -> dict[str, DomainModel]:
     """Load domain models saved by :func:`save_models`."""
-    rows = spark.read.parquet(os.path.join(path, "terms")).collect()
     by: dict[str, list] = {}
-    for r in rows:
+    for r in spark.read.parquet(os.path.join(path, "terms")).orderBy("domain", "position").collect():
         by.setdefault(r["domain"], []).append(r)
+    trees: dict[str, list] = {}
+    for r in spark.read.parquet(os.path.join(path, "trees")).orderBy("domain", "tree").collect():
+        trees.setdefault(r["domain"], []).append(r)
     out = {}
-    for d, rs in by.items():
-        if rs[0]["kind"] == "boosted":
-            names = json.loads(rs[0]["term"])
-            out[d] = DomainModel(d, names, boosted=GBTClassificationModel.load(os.path.join(path, f"boosted_{d}")))
+    for d, rows in by.items():
+        if rows[0]["kind"] == "boosted":
+            names = [r["term"] for r in rows]
+            parts = [np.array([t[k] for t in trees[d]]) for k in ("features", "thresholds", "leaves", "covers")]
+            out[d] = DomainModel(d, names, boosted=TreeEnsemble(tuple(names), rows[0]["coefficient"], *parts))
             continue
-        intercept = next(r["coefficient"] for r in rs if r["term"] == "intercept")
-        terms = [r for r in rs if r["term"] != "intercept"]
-        order = DOMAIN_FEATURES.get(d, [r["term"] for r in terms])
-        terms.sort(key=lambda r: order.index(r["term"]) if r["term"] in order else len(order))
-        has_scaler = any(r["mean"] is not None for r in terms)
-        scaler = Scaler({r["term"]: r["mean"] for r in terms},
-                        {r["term"]: r["scale"] for r in terms}) if has_scaler else None
-        fit = LogisticFit(tuple(r["term"] for r in terms), intercept,
-                          tuple(r["coefficient"] for r in terms), scaler)
+        intercept, *rows = rows
+        scaler = Scaler({r["term"]: r["mean"] for r in rows}, {r["term"]: r["scale"] for r in rows}) \
+            if any(r["mean"] is not None for r in rows) else None
+        fit = LogisticFit(tuple(r["term"] for r in rows), intercept["coefficient"],
+                          tuple(r["coefficient"] for r in rows), scaler)
         out[d] = DomainModel(d, list(fit.names), logistic=fit)
     return out

@@ -1,5 +1,5 @@
-"""Model fitting on Spark: scalers, class weights, logistic models, stackers,
-Platt calibration and boosted trees.
+"""Model fitting on Spark: scalers, class weights, logistic models, stackers
+and Platt calibration.
 
 Every fit is a distributed MLlib optimisation over a cached feature table;
 only model parameters and scalar statistics reach the driver.
@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,41 +148,3 @@ def fit_platt(df: DataFrame, margin: str, label: str, max_iter: int = 1000) -> t
     fit = fit_logistic(two, ["f"], "y", c=math.inf, balanced=False, standardize=False,
                        weight="w", max_iter=max_iter)
     return -fit.coefficients[0], -fit.intercept
-
-
-@dataclass(frozen=True)
-class BoostedPreset:
-    """Boosted-tree settings: trees, learning rate, depth, row subsample."""
-
-    trees: int
-    rate: float
-    depth: int
-    subsample: float = 1.0
-    balanced: bool = False
-    feature_subset: str = "all"
-
-
-def fit_boosted(df: DataFrame, names: list[str], label: str, preset: BoostedPreset, seed: int = 42):
-    """Log-loss gradient-boosted trees (MLlib) over the named features."""
-    data = df.select(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(n) for n in names],
-                     F.col(label).cast("double").alias("_y"))
-    if preset.balanced:
-        data = data.withColumn("_w", weight_column(balanced_weights(data, "_y"), "_y"))
-    assembled = VectorAssembler(inputCols=names, outputCol=FEATURES_VEC).transform(data)
-    gbt = GBTClassifier(featuresCol=FEATURES_VEC, labelCol="_y", maxIter=preset.trees,
-                        stepSize=preset.rate, maxDepth=preset.depth,
-                        subsamplingRate=preset.subsample, featureSubsetStrategy=preset.feature_subset,
-                        lossType="logistic", seed=seed,
-                        **({"weightCol": "_w"} if preset.balanced else {}))
-    return gbt.fit(assembled)
-
-
-def boosted_probability(model, df: DataFrame, names: list[str], out: str = "p") -> DataFrame:
-    """Positive-class probability of a boosted model, as a DOUBLE column."""
-    from pyspark.ml.functions import vector_to_array
-    data = df.withColumns({f"_in_{n}": F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in names})
-    assembled = VectorAssembler(inputCols=[f"_in_{n}" for n in names], outputCol=FEATURES_VEC).transform(data)
-    scored = model.setFeaturesCol(FEATURES_VEC).setPredictionCol("_pred") \
-        .setProbabilityCol("_prob").setRawPredictionCol("_raw").transform(assembled)
-    return scored.withColumn(out, vector_to_array("_prob")[1]).drop(
-        FEATURES_VEC, "_pred", "_prob", "_raw", *[f"_in_{n}" for n in names])

@@ -1,9 +1,7 @@
 """Model fitting jobs: logistic and boosted domain models, model search,
 the stacker, Platt calibration, the model store and model attributions.
 
-Query presets keep boosting small (tens of trees) so the jobs stay
-interactive; the full search grids are kept as named presets for offline
-runs. Every fit reads the whole prepared cohort.
+Every fit and search reads the whole prepared cohort.
 """
 
 from __future__ import annotations
@@ -18,7 +16,9 @@ from glyco.functions.features import DOMAIN_FEATURES
 from glyco.operators import cohort as cohort_ops
 from glyco.operators import domain_models as dm
 from glyco.operators import explain, ranking, splits, training
-from glyco.operators.training import BoostedPreset
+from glyco.operators.boosting import boosted_probability
+from glyco.operators.model_search import PENALTIES, Search, search_models
+from glyco.operators.tree_ensemble import BoostedPreset
 from glyco.plans.common import cohort, frozen_models
 from glyco.session import materialize, new_output_dir
 from glyco.sources.model_table import DOMAINS
@@ -27,29 +27,11 @@ LABEL = "outcome"
 SEED = 42
 
 # Logistic C grid per domain for the standalone logistic fits.
-LOGISTIC_C = {"lab": [0.01, 0.1, 1.0, 10.0, 100.0], "physical": [0.01, 0.1, 1.0, 10.0],
-              "demographic": [0.01, 0.1, 1.0, 10.0]}
-
-# Full search grids per domain: logistic C values and boosted settings
-# (trees, learning rate, depth, row subsample, balanced weights).
-FULL_GRIDS = {
-    "lab": {"c": [0.01, 0.1, 1.0, 10.0, 100.0],
-            "boosted": [BoostedPreset(t, r, d) for t in (100, 200) for r in (0.05, 0.1) for d in (3, 4)]},
-    "physical": {"c": [],
-                 "boosted": [BoostedPreset(t, r, d, s, balanced=True) for t in (100, 200, 300)
-                             for r in (0.05, 0.1) for d in (3, 4) for s in (0.8, 1.0)]},
-    "demographic": {"c": [0.01, 0.1, 1.0, 10.0],
-                    "boosted": [BoostedPreset(t, r, d) for t in (100, 200) for r in (0.05, 0.1) for d in (2, 3)]},
-}
-
-# Small grids used by the registered queries.
-QUICK_GRIDS = {
-    "lab": {"c": [0.1, 1.0], "boosted": [BoostedPreset(20, 0.1, 3)]},
-    "physical": {"c": [1.0], "boosted": [BoostedPreset(20, 0.1, 3, 0.8, balanced=True)]},
-    "demographic": {"c": [0.1, 1.0], "boosted": [BoostedPreset(20, 0.1, 2)]},
-}
-QUICK_BOOSTED = {"lab": BoostedPreset(20, 0.1, 3), "physical": BoostedPreset(20, 0.1, 3, 0.8, balanced=True),
-                 "demographic": BoostedPreset(20, 0.1, 2)}
+LOGISTIC_C = PENALTIES | {"physical": (0.01, 0.1, 1.0, 10.0)}
+
+# Settings of the standalone boosted fits.
+BOOSTED = {"lab": BoostedPreset(200, 0.1, 3), "physical": BoostedPreset(300, 0.05, 4, 0.8, balanced=True),
+           "demographic": BoostedPreset(200, 0.05, 2)}
 
 
 def prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,68 +111,50 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted domain models on an 80/20 split: settings and AUCs."""
     feats = prepared_features(spark, data_dir)
     split, train, test = _holdout(feats)
-    models = dm.fit_domains(train, LABEL, presets=QUICK_BOOSTED)
     rows = []
-    for d, m in models.items():
-        p = QUICK_BOOSTED[d]
-        tr = training.boosted_probability(m.boosted, train, m.names, "p")
-        te = training.boosted_probability(m.boosted, test, m.names, "p")
-        auc_tr = _auc(tr, "p").first()["auc"]
-        auc_te = _auc(te, "p").first()["auc"]
-        rows.append((d, p.trees, p.rate, p.depth, p.subsample, p.balanced, auc_tr, auc_te))
+    for d, m in dm.fit_boosted_domains(train, LABEL, BOOSTED).items():
+        p = BOOSTED[d]
+        aucs = [_auc(rows_.withColumn("p", boosted_probability(m.boosted)), "p").first()["auc"] for rows_ in (train, test)]
+        rows.append((d, p.trees, p.rate, p.depth, p.subsample, p.balanced, *aucs))
     split.unpersist()
     feats.unpersist()
     return spark.createDataFrame(rows, "domain STRING, trees INT, rate DOUBLE, depth INT, subsample DOUBLE, "
                                        "balanced BOOLEAN, train_auc DOUBLE, test_auc DOUBLE")
 
 
-def _cv_auc(feats: DataFrame, domain: str, candidate, folds: int) -> float:
-    aucs = []
-    for k in range(folds):
-        train = feats.filter(F.col("fold") != k)
-        test = feats.filter(F.col("fold") == k)
-        if isinstance(candidate, BoostedPreset):
-            m = dm.fit_domain(train, domain, LABEL, preset=candidate)
-            scored = training.boosted_probability(m.boosted, test, m.names, "p")
-        else:
-            m = dm.fit_domain(train, domain, LABEL, c=candidate)
-            scored = test.withColumn("p", m.logistic.probability())
-        aucs.append(_auc(scored, "p").first()["auc"])
-    valid = [a for a in aucs if a is not None]
-    return sum(valid) / len(valid) if valid else float("nan")
-
-
-def select_models(feats: DataFrame, grids: dict, folds: int = 5) -> list[tuple]:
-    """Mean fold AUC per candidate and domain; logistic wins ties."""
-    jobs = [(d, c) for d in DOMAINS for c in grids[d]["c"]] + \
-           [(d, b) for d in DOMAINS for b in grids[d]["boosted"]]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        scores = list(pool.map(lambda j: _cv_auc(feats, j[0], j[1], folds), jobs))
+def _search_prepared(spark: SparkSession, data_dir: str) -> Search:
+    """Search on the prepared cohort; the refitted winners are stored."""
+    prepared = cohort_ops.prepare_training_cohort(cohort(spark, data_dir))
+    found = search_models(dm.feature_table(prepared, ["patient_id", LABEL]), "patient_id", LABEL)
+    dm.save_models(spark, found.models, new_output_dir(spark, "selected_models"))
+    return found
+
+
+def select_model_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of every candidate of every domain in each of five folds.
+
+    The best candidate of each domain is marked, refitted on all rows and stored.
+    """
+    found = _search_prepared(spark, data_dir)
+    rows = [(*c.settings(), k, auc, c is found.winners[c.domain]) for c, aucs in found.aucs.items()
+            for k, auc in enumerate(aucs)]
+    return spark.createDataFrame(rows, "domain STRING, family STRING, c DOUBLE, trees INT, rate DOUBLE, depth INT, "
+                                       "subsample DOUBLE, fold INT, auc DOUBLE, selected BOOLEAN")
+
+
+def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates of each domain by mean AUC over five folds, best first.
+
+    The best one is refitted on all rows and stored.
+    """
+    found = _search_prepared(spark, data_dir)
     rows = []
-    for (d, cand), auc in zip(jobs, scores):
-        kind = "boosted" if isinstance(cand, BoostedPreset) else "logistic"
-        desc = (f"trees={cand.trees},rate={cand.rate},depth={cand.depth},subsample={cand.subsample}"
-                if kind == "boosted" else f"c={cand}")
-        rows.append((d, kind, desc, auc, cand))
-    return rows
-
-
-def select_model(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Five-fold AUC search over logistic and boosted candidates per domain;
-    the winner is refitted on all rows and its training AUC reported."""
-    prepared = prepared_features(spark, data_dir)
-    feats = splits.assign_folds(prepared, "patient_id", LABEL, folds, SEED).cache()
-    rows = select_models(feats, QUICK_GRIDS, folds)
-    feats.unpersist()
-    prepared.unpersist()
-    out = []
-    for d in DOMAINS:
-        cands = [r for r in rows if r[0] == d]
-        best = max(cands, key=lambda r: (r[3], r[1] == "logistic"))
-        for r in cands:
-            out.append((d, r[1], r[2], float(r[3]), r is best))
-    return spark.createDataFrame(out, "domain STRING, kind STRING, candidate STRING, mean_auc DOUBLE, "
-                                      "selected BOOLEAN")
+    for c, aucs in found.aucs.items():
+        known = [a for a in aucs if a is not None]
+        rows.append((*c.settings(), sum(known) / len(known) if known else None, len(known), c is found.winners[c.domain]))
+    rows.sort(key=lambda r: (DOMAINS.index(r[0]), not r[-1], -(r[7] or 0)))
+    return spark.createDataFrame(rows, "domain STRING, family STRING, c DOUBLE, trees INT, rate DOUBLE, depth INT, "
+                                       "subsample DOUBLE, mean_auc DOUBLE, folds INT, selected BOOLEAN")
 
 
 def train_domain_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +166,7 @@ def train_domain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = pooled.withColumn("patient_id", F.xxhash64("source", "patient_id"))
     feats = dm.feature_table(pooled, ["patient_id", "source", LABEL]).cache()
     split, train, test = _holdout(feats)
-    models = dm.fit_domains(train, LABEL)
+    models = search_models(train, "patient_id", LABEL).models
     store = new_output_dir(spark, "domain_models")
     dm.save_models(spark, models, store)
     scored = dm.score_with(test, models)
@@ -220,7 +184,7 @@ def train_and_score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train domains and the stacker on the cohort, score every patient,
     attach decisions and write the scored cohort."""
     feats = prepared_features(spark, data_dir)
-    models = dm.fit_domains(feats, LABEL)
+    models = search_models(feats, "patient_id", LABEL).models
     scored = dm.score_with(feats, models).cache()
     stacker = dm.fit_stacker(scored, LABEL)
     from glyco.operators.scoring import dominant_columns
@@ -247,8 +211,8 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feats = prepared_features(spark, data_dir)
     result = []
-    for kind, presets in (("logistic", None), ("boosted", QUICK_BOOSTED)):
-        models = dm.fit_domains(feats, LABEL, presets=presets)
+    for kind in ("logistic", "boosted"):
+        models = dm.fit_domains(feats, LABEL) if kind == "logistic" else dm.fit_boosted_domains(feats, LABEL, BOOSTED)
         store = new_output_dir(spark, f"roundtrip_{kind}")
         dm.save_models(spark, models, store)
         loaded = dm.load_models(spark, store)
@@ -271,11 +235,8 @@ def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     written once (the Python step is the costly one) and the cached
     features released."""
     feats = prepared_features(spark, data_dir)
-    models = dm.fit_domains(feats, LABEL, presets=QUICK_BOOSTED)
-    parts = []
-    for d in DOMAINS:
-        trees = explain.tree_tables(spark, models[d].boosted, new_output_dir(spark, f"trees_{d}"))
-        parts.append(explain.tree_attribution(feats, "patient_id", models[d].names, trees, d))
+    models = dm.fit_boosted_domains(feats, LABEL, BOOSTED)
+    parts = [explain.tree_attribution(feats, "patient_id", models[d].boosted, d) for d in DOMAINS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -22,8 +22,9 @@ from glyco.operators import cohort as cohort_ops
 from glyco.operators import domain_models as dm
 from glyco.operators import metrics, ranking, splits, training
 from glyco.operators.bootstrap import bootstrap_auc
+from glyco.operators.model_search import search_models
 from glyco.operators.significance import paired_ttest
-from glyco.operators.training import BoostedPreset
+from glyco.operators.tree_ensemble import BoostedPreset
 from glyco.plans.common import cohort
 from glyco.session import materialize
 from glyco.sources.model_table import DOMAINS
@@ -31,7 +32,7 @@ from glyco.sources.model_table import DOMAINS
 LABEL = "outcome"
 SEED = 42
 FOLDS = 5
-STUDY_REPLICATES = 200
+STUDY_REPLICATES = 1000
 
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -66,7 +67,7 @@ def _prepared_features(spark: SparkSession, data_dir: str, keep: Keep, internal_
 
 
 def _train_stack(train: DataFrame) -> tuple[dict, training.LogisticFit]:
-    models = dm.fit_domains(train, LABEL)
+    models = search_models(train, "patient_id", LABEL).models
     scored = dm.score_with(train, models)
     return models, dm.fit_stacker(scored, LABEL)
 
@@ -158,7 +159,7 @@ def refit_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         def one_fold(k: int) -> list[DataFrame]:
             train = feats.filter(F.col("fold") != k)
             test = feats.filter(F.col("fold") == k)
-            models = dm.fit_domains(train, LABEL)
+            models = search_models(train, "patient_id", LABEL).models
             tr = keep(dm.score_with(train, models))
             te = keep(dm.score_with(test, models))
             out = []
@@ -199,7 +200,7 @@ def transfer_rows(spark: SparkSession, data_dir: str) -> list[tuple]:
     with _study_cache() as keep:
         feats = _prepared_features(spark, data_dir, keep, internal_only=True)
         split = keep(splits.holdout_split(feats, "patient_id", LABEL, 0.2, SEED))
-        models = dm.fit_domains(split.filter(F.col("split") == "train"), LABEL)
+        models = search_models(split.filter(F.col("split") == "train"), "patient_id", LABEL).models
         fused = sum(F.col(f"{d}_risk") * w for d, w in FUSION.items())
         holdout = keep(dm.score_with(split.filter(F.col("split") == "test"), models).withColumn("p", fused))
         survey = harmonized_survey(spark, data_dir).withColumnRenamed("seqn", "patient_id")
@@ -228,22 +229,23 @@ def transfer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(transfer_rows(spark, data_dir), TRANSFER_SCHEMA)
 
 
-RAW_PRESET = BoostedPreset(30, 0.05, 4)
+RAW_PRESET = BoostedPreset(300, 0.05, 6)
+# Bins of the raw inputs; with few inputs they can be fine.
+RAW_BINS = {"lab": {"glucose": 256, "insulin": 128}, "physical": {"bmi": 256, "blood_pressure": 128},
+            "demographic": {"age": 128}}
 
 
 def clinical_utility_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the survey cohort 70/30, train raw-column boosted domains,
+    """Split the survey respondents 70/30, train raw-column boosted domains,
     stack and Platt-calibrate on the training rows, and report the decision
     curve of the calibrated risk on the holdout."""
     from glyco.plans.cohort_jobs import harmonized_survey
     with _study_cache() as keep:
-        survey = keep(harmonized_survey(spark, data_dir).withColumnRenamed("seqn", "_seqn")
-                      .withColumn("patient_id", F.monotonically_increasing_id()))
-        split = keep(splits.holdout_split(survey, "patient_id", LABEL, 0.3, SEED))
+        split = keep(splits.grouped_holdout(harmonized_survey(spark, data_dir), "seqn", LABEL, 0.3, SEED))
         train = split.filter(F.col("split") == "train")
         test = split.filter(F.col("split") == "test")
         presets = {d: RAW_PRESET for d in DOMAINS}
-        models = dm.fit_domains(train, LABEL, presets=presets, names=dm.RAW_DOMAIN_INPUTS)
+        models = dm.fit_boosted_domains(train, LABEL, presets, dm.RAW_DOMAIN_INPUTS, RAW_BINS)
         tr = keep(dm.score_with(train, models))
         stacker = dm.fit_stacker(tr, LABEL)
         a, b = training.fit_platt(tr.withColumn("f", stacker.margin()), "f", LABEL)

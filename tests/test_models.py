@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from glyco.operators import domain_models as dm
 from glyco.operators import explain, training
+from glyco.operators.boosting import boosted_probability
+from glyco.operators.leaf_shapley import attributions, leaf_boxes, leaf_shares, path_chances, table_chances
+from glyco.operators.tree_ensemble import BoostedPreset, counted_auc, fit_trees
 from glyco.session import new_output_dir
 
 
@@ -86,63 +89,91 @@ def _feature_frame(spark, n=300):
 
 def test_model_store_roundtrip(spark):
     feats = _feature_frame(spark)
-    presets = {"lab": training.BoostedPreset(5, 0.1, 2)}
-    models = dm.fit_domains(feats, "outcome", presets=presets)
+    models = dm.fit_domains(feats, "outcome") | dm.fit_boosted_domains(feats, "outcome", {"physical": BoostedPreset(5, 0.1, 2)})
     path = new_output_dir(spark, "test_store")
+    assert not dm.has_models(spark, path)
     dm.save_models(spark, models, path)
+    assert dm.has_models(spark, path)
     loaded = dm.load_models(spark, path)
+    assert [loaded[d].kind() for d in ("lab", "physical", "demographic")] == ["logistic", "boosted", "logistic"]
     before = dm.score_with(feats, models).select("patient_id", "lab_risk", "physical_risk").collect()
     after = dm.score_with(feats, loaded).select("patient_id", "lab_risk", "physical_risk").collect()
     assert sorted(before) == sorted(after)
 
 
+def _ensemble():
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(600, 4)), 1)
+    x[:, 3] = x[:, 0] ** 2
+    y = (rng.random(600) < 1 / (1 + np.exp(x[:, 1] ** 2 - 2 * x[:, 0]))).astype(int)
+    return x, y, fit_trees(x, y, 1 - y, ("a", "b", "c", "d"), BoostedPreset(30, 0.1, 3))
+
+
+def test_boosted_trees_rank_rows_and_count_cells_like_rows():
+    x, y, model = _ensemble()
+    assert counted_auc(model.margins(x)[0], y, 1 - y) > 0.85
+    assert np.allclose(model.first(10).margins(x)[0], model.margins(x, (10, 30))[0])
+    cells, place = np.unique(x, axis=0, return_inverse=True)
+    counted = fit_trees(cells, np.bincount(place, y), np.bincount(place, 1 - y), model.names, BoostedPreset(30, 0.1, 3))
+    assert np.allclose(counted.margins(x)[0], model.margins(x)[0])
+
+
+def _enumerated(row: np.ndarray, value) -> np.ndarray:
+    """Shapley values from the value of every coalition."""
+    d = len(row)
+    values = [value([j for j in range(d) if s >> j & 1]) for s in range(1 << d)]
+    phi = np.zeros(d)
+    for j in range(d):
+        for s in (s for s in range(1 << d) if not s >> j & 1):
+            phi[j] += explain.shapley_weights(d)[s.bit_count()] * (values[s | 1 << j] - values[s])
+    return phi
+
+
+def test_leaf_shapley_equals_enumeration():
+    x, _, model = _ensemble()
+    boxes, table = leaf_boxes(model), x[:70]
+    against_table = attributions(boxes, leaf_shares(boxes, table_chances(boxes.counts(table))), x[:5])
+    along_paths = attributions(boxes, leaf_shares(boxes, path_chances(boxes)), x[:5])
+    for row, phi, path_phi in zip(x, against_table, along_paths):
+        def from_table(known, row=row):
+            mixed = table.copy()
+            mixed[:, known] = row[known]
+            return model.margins(mixed)[0].mean()
+
+        def from_paths(known, row=row):
+            total = 0.0
+            for tree in range(len(model.leaves)):
+                covers, inner = model.covers[tree], model.features.shape[1]
+
+                def walk(node, first, size, tree=tree, covers=covers, inner=inner):
+                    if node >= inner:
+                        return model.leaves[tree][node - inner]
+                    f, half = model.features[tree][node], size // 2
+                    sides = [(2 * node + 1, first), (2 * node + 2, first + half)]
+                    if f in known:
+                        return walk(*sides[int(row[f] > model.thresholds[tree][node])], half)
+                    weights = [covers[at:at + half].sum() for _, at in sides]
+                    return sum(w * walk(*side, half) for w, side in zip(weights, sides) if w) / sum(weights)
+
+                total += walk(0, 0, inner + 1)
+            return total
+
+        assert np.allclose(phi, _enumerated(row, from_table))
+        assert np.allclose(path_phi, _enumerated(row, from_paths))
+
+
 def test_tree_attributions_add_up(spark):
     feats = _feature_frame(spark)
-    names = ["glucose", "insulin", "bmi"]
-    model = training.fit_boosted(feats, names, "outcome", training.BoostedPreset(6, 0.2, 3))
-    trees = explain.tree_tables(spark, model, new_output_dir(spark, "test_trees"))
-    out = explain.tree_attribution(feats, "patient_id", names, trees, "lab")
+    model = dm.fit_boosted_domains(feats, "outcome", {"lab": BoostedPreset(6, 0.2, 3)})["lab"].boosted
+    out = explain.tree_attribution(feats, "patient_id", model, "lab")
     sums = out.groupBy("patient_id").agg(F.sum("phi").alias("s"), F.first("base").alias("b"),
                                          F.first("margin").alias("m")).collect()
+    probs = {r["patient_id"]: r["p"] for r in feats.select("patient_id", boosted_probability(model).alias("p")).collect()}
     for r in sums:
         assert r["b"] + r["s"] == pytest.approx(r["m"], abs=1e-9)
-    probs = {r["patient_id"]: r["p"] for r in training.boosted_probability(model, feats, names).select(
-        "patient_id", "p").collect()}
-    for r in sums[:20]:
         assert 1 / (1 + math.exp(-r["m"])) == pytest.approx(probs[r["patient_id"]], abs=1e-9)
 
 
-def test_single_tree_shapley_matches_brute_force():
-    # A hand-built depth-2 tree on two features; path-dependent values for
-    # two features equal the conditional-expectation Shapley values.
-    tree = {"left": np.array([1, 3, -1, -1, -1]), "right": np.array([2, 4, -1, -1, -1]),
-            "feature": np.array([0, 1, -1, -1, -1]), "threshold": np.array([0.5, 0.5, 0, 0, 0]),
-            "value": np.array([0.0, 0.0, 3.0, 1.0, 2.0]), "cover": np.array([10.0, 6.0, 4.0, 2.0, 4.0]),
-            "weight": 1.0}
-    x = np.array([0.0, 1.0])
-
-    def expect(known):
-        def walk(node):
-            if tree["left"][node] < 0:
-                return tree["value"][node]
-            f = tree["feature"][node]
-            if f in known:
-                nxt = tree["left"][node] if x[f] <= tree["threshold"][node] else tree["right"][node]
-                return walk(nxt)
-            l, r = tree["left"][node], tree["right"][node]
-            return (tree["cover"][l] * walk(l) + tree["cover"][r] * walk(r)) / tree["cover"][node]
-        return walk(0)
-
-    brute = np.zeros(2)
-    for i in range(2):
-        for perm in itertools.permutations(range(2)):
-            before = set(perm[:perm.index(i)])
-            brute[i] += (expect(before | {i}) - expect(before)) / 2
-    phi = np.zeros(2)
-    explain.tree_shap_row(x, tree, phi)
-    assert np.allclose(phi, brute)
-
-
 def test_interventional_shapley_matches_permutations():
     rng = np.random.default_rng(2)
     X = rng.normal(size=(4, 3))
