@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from glyco.functions import rules
 from glyco.functions.numeric import clamp
-from glyco.operators.scoring import domain_score_columns, dominant_columns, mean_fusion
+from glyco.operators.scoring import SCORE_COLUMNS, domain_score_columns, dominant_columns, mean_fusion
 from glyco.operators.validation import routing_columns
 from glyco.sources.model_table import LinearModel
 
@@ -65,18 +65,20 @@ def intake_model_inputs(fields: dict[str, Column] | None = None) -> dict[str, Co
     return inputs
 
 
-def assess(parsed: DataFrame, models: dict[str, LinearModel], key: str = "submission_id",
+def assess(parsed: DataFrame, models: dict[str, LinearModel] | None, key: str = "submission_id",
            keep: list[str] | None = None) -> DataFrame:
     """Assessment rows for typed records (one output row per input row).
 
     ``parsed`` holds the typed fields gender, glucose, insulin, bmi,
-    blood_pressure, age and pregnancies. The chain is built in stages so
+    blood_pressure, age and pregnancies; without ``models`` it also holds the
+    three domain scores. The chain is built in stages so
     each score is computed once per row and reused by later stages.
     """
     keep = keep or []
     c = {f: F.col(f) for f in FIELDS if f in parsed.columns}
     route = routing_columns(c)
-    scores = domain_score_columns(models, intake_model_inputs(c))
+    scores = domain_score_columns(models, intake_model_inputs(c)) if models else \
+        {s: F.col(s) for s in SCORE_COLUMNS.values()}
     staged = parsed.select(
         key, *[k for k in keep if k not in c], *c.values(),
         route["status"].alias("status"), route["stage"].alias("stage"),

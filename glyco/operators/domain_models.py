@@ -8,6 +8,8 @@ compile back to column expressions; boosted models score in Arrow batches.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -103,48 +105,52 @@ def stack_columns(stacker: LogisticFit) -> dict[str, Column]:
 
 # --- model store -------------------------------------------------------------
 
-TERMS = ("domain STRING, kind STRING, term STRING, position INT, coefficient DOUBLE, mean DOUBLE, scale DOUBLE")
-TREES = ("domain STRING, tree INT, features ARRAY<BIGINT>, thresholds ARRAY<DOUBLE>, leaves ARRAY<DOUBLE>, "
-         "covers ARRAY<DOUBLE>")
+MODEL = "version STRING, saved DOUBLE, domain STRING, "
+TERMS = MODEL + "kind STRING, term STRING, position INT, coefficient DOUBLE, mean DOUBLE, scale DOUBLE"
+TREES = MODEL + "tree INT, features ARRAY<BIGINT>, thresholds ARRAY<DOUBLE>, leaves ARRAY<DOUBLE>, covers ARRAY<DOUBLE>"
 
 
 def save_models(spark: SparkSession, models: dict[str, DomainModel], path: str) -> None:
-    """Save domain models as two small Parquet tables: terms and trees. No patient rows.
+    """Add models to a store as one version. No patient rows are kept.
 
-    ``terms`` is written last, so a store that has it is complete.
+    A store is two small Parquet tables, ``trees`` and ``terms``, that only grow.
+    ``terms`` is written last, so a version found there is complete.
     """
-    terms, trees = [], []
+    terms, trees, version = [], [], (uuid.uuid4().hex, time.time())
     for d, m in models.items():
         if m.logistic is not None:
             scaler = m.logistic.scaler
             for i, (term, coef) in enumerate(m.logistic.terms()):
                 own = scaler if scaler and i else None
-                terms.append((d, "logistic", term, i, float(coef), own and own.means[term], own and own.scales[term]))
+                terms.append((*version, d, "logistic", term, i, float(coef), own and own.means[term],
+                              own and own.scales[term]))
         else:
-            terms += [(d, "boosted", n, i, m.boosted.base, None, None) for i, n in enumerate(m.names)]
-            trees += [(d, i, *[x[i].tolist() for x in m.boosted.parts()]) for i in range(len(m.boosted.leaves))]
-    spark.createDataFrame(trees, TREES).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "trees"))
-    spark.createDataFrame(terms, TERMS).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "terms"))
+            terms += [(*version, d, "boosted", n, i, m.boosted.base, None, None) for i, n in enumerate(m.names)]
+            trees += [(*version, d, i, *[x[i].tolist() for x in m.boosted.parts()]) for i in range(len(m.boosted.leaves))]
+    for name, rows, schema in (("trees", trees, TREES), ("terms", terms, TERMS)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(path, name))
 
 
 def has_models(spark: SparkSession, path: str) -> bool:
-    """Whether a store holds models of all three domains."""
+    """Whether the latest version in a store has models of all three domains."""
     try:
-        terms = spark.read.parquet(os.path.join(path, "terms"))
+        return set(load_models(spark, path)) >= set(DOMAINS)
     except AnalysisException as missing:
         if missing.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
-    return {r[0] for r in terms.select("domain").distinct().collect()} >= set(DOMAINS)
 
 
 def load_models(spark: SparkSession, path: str) -> dict[str, DomainModel]:
-    """Load domain models saved by :func:`save_models`."""
+    """The latest version saved by :func:`save_models`."""
+    terms = spark.read.schema(TERMS).parquet(os.path.join(path, "terms"))
+    version = terms.agg(F.max_by("version", "saved")).first()[0]
     by: dict[str, list] = {}
-    for r in spark.read.parquet(os.path.join(path, "terms")).orderBy("domain", "position").collect():
+    for r in terms.where(F.col("version") == version).orderBy("domain", "position").collect():
         by.setdefault(r["domain"], []).append(r)
     trees: dict[str, list] = {}
-    for r in spark.read.parquet(os.path.join(path, "trees")).orderBy("domain", "tree").collect():
+    for r in spark.read.schema(TREES).parquet(os.path.join(path, "trees")).where(F.col("version") == version) \
+            .orderBy("domain", "tree").collect():
         trees.setdefault(r["domain"], []).append(r)
     out = {}
     for d, rows in by.items():
