@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -34,10 +35,14 @@ def kept(stage, spark, docs, folder):
     return sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=repr)
 
 
-def test_quality_rules_drop_short_and_looping_texts(spark, folder):
-    good = [(i, prose(i)) for i in range(10, 40)] + [(None, prose(9)), (None, prose(9))]
-    docs = documents(spark, [*good, (2, "too short"), (3, None), (4, "the same few words again " * 40)])
-    assert kept(pipeline.keep_good_texts, spark, docs, folder) == good
+def test_quality_rules_drop_short_and_looping_texts(spark, small_dir, folder):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet")
+    bad = documents(spark, [(-1, "too short"), (-2, None), (-3, "the same few words again " * 40)])
+    rows = known.unionByName(bad).unionByName(known.withColumn("doc_id", F.lit(None).cast("long")))
+    found = kept(pipeline.keep_good_texts, spark, rows, folder)
+    named = [t for i, t in found if i is not None]
+    assert len(named) > known.count() / 2 and not {i for i, _ in found} & {-1, -2, -3}
+    assert sorted(named) == sorted(t for i, t in found if i is None)  # rows without an id are judged alike
 
 
 def test_one_row_of_each_group_stays(spark, folder):

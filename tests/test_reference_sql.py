@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from glyco.plans import cohort_jobs, cohort_sql, intake_jobs, intake_sql
+from glyco.plans import cohort_jobs, cohort_sql, intake_jobs, intake_sql, monitoring_jobs, monitoring_sql
 from tests.conftest import duck_views, sorted_rows
 
 CASES = ([(name, intake_jobs, sql) for name, sql in intake_sql.ORACLES.items()]
-         + [(name, cohort_jobs, sql) for name, sql in cohort_sql.ORACLES.items()])
+         + [(name, cohort_jobs, sql) for name, sql in cohort_sql.ORACLES.items()]
+         + [(name, monitoring_jobs, sql) for name, sql in monitoring_sql.ORACLES.items()])
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
