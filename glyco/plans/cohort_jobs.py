@@ -231,9 +231,10 @@ def _variant_scores(s: DataFrame, keys: list[str]) -> DataFrame:
         name: lab * w[0] + phys * w[1] + demo * w[2] for name, w in ABLATION_VARIANTS.items()})
 
 
-def weight_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_ablation(spark: SparkSession, data_dir: str, internal_only: bool = False) -> DataFrame:
     """AUC of fixed-weight fusion with domains dropped, no refit."""
-    long = _variant_scores(scored_cohort(spark, data_dir), [])
+    scored = scored_cohort(spark, data_dir)
+    long = _variant_scores(scored.where("cohort = 'internal'") if internal_only else scored, [])
     aucs = ranking.roc_auc(long, ["score"], "value", "outcome")
     # Seven rows: the full-model AUC is read across them with a window.
     everything = Window.partitionBy()

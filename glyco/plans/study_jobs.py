@@ -91,11 +91,11 @@ def _metric_rows(section: str, scored: DataFrame, score: str = "p", threshold: f
     return rows
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation(spark: SparkSession, data_dir: str, internal_only: bool = False) -> DataFrame:
     """70/30 split; train domains and stacker on 70%, report classification
     metrics, AUC and a bootstrap interval on the 30% holdout."""
     with _study_cache() as keep:
-        feats = _prepared_features(spark, data_dir, keep)
+        feats = _prepared_features(spark, data_dir, keep, internal_only)
         split = keep(splits.holdout_split(feats, "patient_id", LABEL, 0.3, SEED))
         models, stacker = _train_stack(split.filter(F.col("split") == "train"))
         test = keep(_score_stack(split.filter(F.col("split") == "test"), models, stacker))
@@ -123,11 +123,11 @@ def _fold_scores(feats: DataFrame, folds: int) -> DataFrame:
     return out
 
 
-def cv_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_stability(spark: SparkSession, data_dir: str, internal_only: bool = False) -> DataFrame:
     """Refit per fold; AUC per fold for the stack and each domain, with the
     mean and population sd across folds."""
     with _study_cache() as keep:
-        feats = keep(splits.assign_folds(_prepared_features(spark, data_dir, keep), "patient_id", LABEL,
+        feats = keep(splits.assign_folds(_prepared_features(spark, data_dir, keep, internal_only), "patient_id", LABEL,
                                          FOLDS, SEED))
         scored = keep(_fold_scores(feats, FOLDS))
         long = ranking.long_scores(scored, ["fold"], LABEL, {
@@ -256,14 +256,14 @@ def clinical_utility_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded metrics in four sections: internal, cross-validation,
-    ablation and external."""
-    rows = [r for r in holdout_evaluation(spark, data_dir).collect()]
+    ablation and external. The first three cover internal patients only."""
+    rows = [r for r in holdout_evaluation(spark, data_dir, internal_only=True).collect()]
     out = [("internal", r["metric"], r["value"]) for r in rows]
-    for r in cv_stability(spark, data_dir).select("model", "mean_auc", "sd_auc").distinct().collect():
+    for r in cv_stability(spark, data_dir, internal_only=True).select("model", "mean_auc", "sd_auc").distinct().collect():
         out += [("cross_validation", f"{r['model']}_auc_mean", r["mean_auc"]),
                 ("cross_validation", f"{r['model']}_auc_sd", r["sd_auc"])]
     from glyco.plans.cohort_jobs import weight_ablation
-    for r in weight_ablation(spark, data_dir).collect():
+    for r in weight_ablation(spark, data_dir, internal_only=True).collect():
         out += [("ablation", f"{r['variant']}_auc", r["auc"]), ("ablation", f"{r['variant']}_delta", r["delta"])]
     for r in transfer_rows(spark, data_dir):
         if r[0] == "external":
