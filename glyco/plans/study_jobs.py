@@ -67,9 +67,8 @@ def _prepared_features(spark: SparkSession, data_dir: str, keep: Keep, internal_
 
 
 def _train_stack(train: DataFrame) -> tuple[dict, training.LogisticFit]:
-    models = search_models(train, "patient_id", LABEL).models
-    scored = dm.score_with(train, models)
-    return models, dm.fit_stacker(scored, LABEL)
+    found = search_models(train, "patient_id", LABEL)
+    return found.models, dm.fit_stacker(found.held_out, LABEL)
 
 
 def _score_stack(df: DataFrame, models: dict, stacker: training.LogisticFit) -> DataFrame:
@@ -159,9 +158,9 @@ def refit_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         def one_fold(k: int) -> list[DataFrame]:
             train = feats.filter(F.col("fold") != k)
             test = feats.filter(F.col("fold") == k)
-            models = search_models(train, "patient_id", LABEL).models
-            tr = keep(dm.score_with(train, models))
-            te = keep(dm.score_with(test, models))
+            found = search_models(train, "patient_id", LABEL)
+            tr = keep(found.held_out)
+            te = keep(dm.score_with(test, found.models))
             out = []
             for name, used in SUBSETS.items():
                 zeroed = {f"{d}_risk": (F.col(f"{d}_risk") if d in used else F.lit(0.0)) for d in DOMAINS}
