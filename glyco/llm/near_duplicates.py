@@ -28,12 +28,12 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from glyco.llm.components import connected_components
-from glyco.llm.text import gram_hashes, map_rows, mix, word_hashes, words
+from glyco.llm.text import gram_hashes, map_rows, mix, presence, present, word_hashes, words
 from glyco.session import materialize
 
 #: Frequent shingles that are placed last (16 bytes each on every worker).
@@ -49,8 +49,6 @@ AGREED = 3
 PROBED = 500
 #: First shingles by which a probe's partners are put in the tree's order.
 PATH = 6
-#: Bits of the filters that keep rows without a partner out of shuffles (8 MB).
-FILTER = 1 << 26
 
 
 def shingles(text: str | None, n: int = 5) -> np.ndarray:
@@ -150,25 +148,6 @@ class PrefixTree:
         return bool(self.misses[-1] <= spare)
 
 
-def presence(values: DataFrame, column: Column) -> np.ndarray:
-    """Filter of fixed size that tells which whole numbers may be in a column.
-
-    Joins go on checking exactly; the filter only spares them rows.
-    """
-    at = F.pmod(column, F.lit(FILTER))
-    parts = values.select(at.alias("at")).groupBy(F.shiftright("at", 15).alias("k")).agg(
-        F.bitmap_construct_agg(F.col("at") % 32768).alias("bits")).toPandas()
-    bits = np.zeros((FILTER // 32768, 4096), np.uint8)
-    for k, part in zip(parts["k"], parts["bits"], strict=True):
-        bits[int(k)] = np.frombuffer(part, np.uint8)
-    return bits.reshape(-1)
-
-
-def present(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    at = values & (FILTER - 1)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def texts_of(docs: DataFrame, ids: DataFrame, n: int, shared: Broadcast) -> DataFrame:
     """(other, path, packed) of the documents named in ``ids``, and few others.
 

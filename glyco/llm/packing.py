@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 
 from glyco.llm.text import map_rows
 from glyco.llm.tokens import encoder
-from glyco.session import new_output_dir
+from glyco.session import materialize, new_output_dir
 
 
 def partition_starts(totals: DataFrame) -> DataFrame:
     """(part, first): ids in all earlier partitions, from (part, total).
 
     One row per partition of a table is summed in order, however many rows
-    the partitions hold.
+    the partitions hold. The result is written, so that joins know its size
+    and broadcast it while it is small: bulky rows then stay where they are.
     """
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
+    starts = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
+    return materialize(starts, totals.sparkSession, "partition_starts")
 
 
 def pack(docs: DataFrame, length: int = 1024, end_id: int = 0,

@@ -17,6 +17,7 @@ from glyco.llm.components import connected_components
 from glyco.llm.decontaminate import find_leaks
 from glyco.llm.near_duplicates import near_duplicates
 from glyco.llm.tokens import DEFAULT_FILE, encoder
+from glyco.llm.word_pairs import feature_keys
 
 DOCS = "doc_id long, text string, lang string, component_id int"
 
@@ -202,6 +203,38 @@ def test_language_model_is_normalised_and_learns(spark, odd):
     assert got[12]["score"] > got[12]["base_score"] and got[12]["n_tokens"] == 141 == got[12]["n_known"]
 
 
+def test_language_model_learns_pairs_of_words(spark):
+    rng = random.Random(3)
+    vocabulary = [w + "ing" for w in dict.fromkeys(prose(4, 400).split())]
+    follower = dict(zip(vocabulary, rng.sample(vocabulary, len(vocabulary)), strict=True))
+
+    def text(ordered: bool) -> str:
+        found = [rng.choice(vocabulary)]
+        while len(found) < 100:
+            found.append(follower[found[-1]] if ordered and len(found) % 4 else rng.choice(vocabulary))
+        return " ".join(found)
+
+    docs = spark.createDataFrame([(i, text(True), None, 1) for i in range(200)], DOCS)
+    model, table = language_model.fit_language_model(docs)
+    new = spark.createDataFrame([(0, text(True), None, 1), (1, text(False), None, 1)], DOCS)
+    whole = {r["doc_id"]: r["score"] for r in language_model.score_texts(new, model, table).collect()}
+    assert whole[0] > whole[1] + 60
+    # Pairs that no worker holds are joined and weigh the same.
+    model.pairs.keys, model.pairs.weights = model.pairs.keys[:1], model.pairs.weights[:1]
+    joined = {r["doc_id"]: r["score"] for r in language_model.score_texts(new, model, table).collect()}
+    assert joined == pytest.approx(whole)
+    # In a context, the shares of all words of a class and of one unseen word add up to 1.
+    weights = {r["word"]: r["weight"] for r in table.where("n = 0").collect()}
+    counts = table.where("n > 0").toPandas()
+    before = np.array([language_model.word_key(vocabulary[0].encode())])
+    for ending in {language_model.word_key(w.encode()) & 31 for w in vocabulary}:
+        own = counts[(counts["word"] & 31 == ending) & (model.classes(counts["word"].to_numpy()) >= 32)]
+        rest = weights.get(int(feature_keys(before, np.array([ending]))[0]), 0)
+        more = [weights.get(int(k), 0) for k in feature_keys(np.repeat(before, len(own)), own["word"].to_numpy())]
+        shares = np.append(own["n"] + 1, 1) * 10 ** (rest + np.append(more, 0)) / model.class_sizes[32 + ending]
+        assert shares.sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize("job", [
     near_duplicates, packing.pack, quality_rules.judge, personal_data.find_personal_data,
     lambda d: find_leaks(d, d.withColumnRenamed("doc_id", "item_id")),
