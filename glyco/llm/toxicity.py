@@ -1,8 +1,8 @@
 """Toxicity of texts by a small convolutional network.
 
 Words are looked up by hash: a word's embedding is the sum of those of the
-word and of its first four and five bytes, so unseen endings of a known stem
-count too. Filters over one, two and three neighbouring words run along the
+word and of its beginnings of several lengths, so unseen endings of a known
+stem count too. Filters over one, two and three neighbouring words run along the
 whole text, and each one's strongest response feeds a logistic output. The
 network is trained in numpy. Decision thresholds are calibrated per language
 (recognised by its function words) and mapped to one common score.
@@ -24,6 +24,11 @@ from glyco.llm.text import labelled, map_rows, sigmoid, words
 
 #: Labelled documents used for fitting; embedding size; filters per width.
 SAMPLE, SIZE, FILTERS, WIDTHS = 8000, 8, 8, (1, 2, 3)
+#: Bytes of the beginnings that a word shares its embedding with; keys per word.
+STEMS = (4, 5, 6, 7, 8)
+KEYS = 1 + len(STEMS)
+#: Toxic texts that a language needs for a threshold of its own.
+CALIBRATED = 5
 #: Score that stands for each language's decision threshold.
 DECISION = 0.7
 PUNCTUATION = b".,;:!?\"'()*&$%#|"
@@ -32,10 +37,10 @@ SPOKEN = {w.encode(): np.array([w in COMMON_WORDS[k] for k in LANGUAGES], np.flo
           for own in COMMON_WORDS.values() for w in own}
 
 
-def word_keys(word: bytes) -> tuple[int, int, int]:
-    """Hashes of a word and of its two stems."""
+def word_keys(word: bytes) -> list[int]:
+    """Hashes of a word and of its stems."""
     word = word.strip(PUNCTUATION)
-    return crc32(word), crc32(b"4" + word[:4]), crc32(b"5" + word[:5])
+    return [crc32(word), *[crc32(b"%d" % n + word[:n]) for n in STEMS]]
 
 
 def flatten(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,8 +105,8 @@ class ToxicityNetwork:
         shift = np.log(DECISION / (1 - DECISION))
         return sigmoid(z - self.thresholds[language_groups(spoken, places, starts)] + shift)
 
-    def train(self, docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, rate: float = 0.02) -> None:
-        """Gradient steps over batches of texts, given as rows of their words.
+    def train(self, docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 6, rate: float = 0.02) -> None:
+        """Gradient steps over batches of texts: rows of each distinct word, and the words' places.
 
         Only the place of each filter's strongest response gets a gradient.
         The first embedding entry starts as the log-odds of its word among
@@ -116,12 +121,12 @@ class ToxicityNetwork:
         self.bias = -2.0
         seen = {k: 1e-2 for k in ("e", "f0", "f1", "f2", "o", "b")}
         seen["e"] = np.full(len(self.embeddings), 1e-2)
-        gap = np.zeros((2, 3), np.int64)
+        gap = np.zeros((2, KEYS), np.int64)
         for _ in range(epochs):
             order = rng.permutation(len(docs))
             for lo in range(0, len(order), 64):
                 batch = order[lo:lo + 64]
-                parts = [np.concatenate([docs[i], gap]) for i in batch]
+                parts = [np.concatenate([docs[i][0][docs[i][1]], gap]) for i in batch]
                 starts = np.cumsum([0, *map(len, parts)])
                 rows = np.concatenate(parts)
                 vectors, every = self.embeddings[rows].sum(1), np.arange(len(rows))
@@ -141,7 +146,7 @@ class ToxicityNetwork:
                         place = np.minimum(at + j, len(rows) - 1)
                         step[j] = np.einsum("bf,bfd->df", own, vectors[place])
                         pull = own[:, :, None] * self.filters[k][j].T[None]
-                        pulls.append(np.repeat(pull.reshape(-1, SIZE), 3, 0))
+                        pulls.append(np.repeat(pull.reshape(-1, SIZE), KEYS, 0))
                         touched.append(rows[place].reshape(-1))
                     seen[f"f{k}"] += float((step ** 2).mean())
                     self.filters[k] = self.filters[k] - rate * step / np.sqrt(seen[f"f{k}"])
@@ -169,34 +174,17 @@ def best_threshold(z: np.ndarray, labels: np.ndarray) -> float:
     return float((z[k] + below[k]) / 2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityNetwork:
-    """Fit on at most ``sample`` labelled documents (doc_id, toxic 0/1).
-
-    Only word hashes reach the driver. Every fifth document is kept from
-    training and used for the thresholds. A language with fewer than twenty
-    toxic texts takes the threshold of all. Without both classes, every text
-    scores alike and below ``DECISION``.
-    """
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, label, text in zip(batch["doc_id"], batch["label"], batch["text"], strict=True):
-                keys, spoken, places, starts = flatten([text])
-                yield pd.DataFrame({
-                    "doc_id": [doc_id], "label": [label], "group": language_groups(spoken, places, starts),
-                    "keys": [keys[places[:-2]].astype(np.uint32).tobytes()]})
-
-    rows = map_rows(labelled(docs, labels, "toxic", sample), extract,
-                    "doc_id long, label int, group int, keys binary").toPandas().sort_values("doc_id")
+def fit_network(rows: pd.DataFrame) -> ToxicityNetwork:
+    """Fit on texts given by label, language group, keys of distinct words and the words' places."""
     y, group = rows["label"].to_numpy(float), rows["group"].to_numpy()
     if len(set(y)) < 2:
         return ToxicityNetwork(np.zeros(1, np.int64), np.zeros((2, SIZE)), [np.zeros((w, SIZE, FILTERS)) for w in WIDTHS],
                                thresholds=np.full(len(LANGUAGES) + 1, 5.0))
-    texts = [np.frombuffer(k, np.uint32).reshape(-1, 3).astype(np.int64) for k in rows["keys"]]
-    aside = np.arange(len(y)) % 5 == 4
+    words_of = [np.frombuffer(k, np.uint32).reshape(-1, KEYS).astype(np.int64) for k in rows["keys"]]
+    aside = np.arange(len(y)) % 3 == 2
     if len(set(y[~aside])) < 2 or len(set(y[aside])) < 2:
         aside[:] = False
-    present = [np.unique(t) for t in texts]
+    present = [np.unique(t[1:]) for t in words_of]
     learned = np.flatnonzero(~aside)
     keys, at = np.unique(np.concatenate([present[i] for i in learned]), return_inverse=True)
     toxic = np.repeat(y[learned], [len(present[i]) for i in learned])
@@ -207,24 +195,49 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     if not len(keys):
         keys, odds = np.zeros(1, np.int64), np.zeros(1)
     start = np.random.default_rng(3).normal(0, 0.05, (len(keys) + 1, SIZE))
-    start[1:, 0], start[0] = odds / 2, 0
+    start[1:, 0], start[0] = odds * 1.5 / KEYS, 0
     network = ToxicityNetwork(keys, start)
-    texts = [network.rows(t) for t in texts]
+    texts = [(network.rows(t), np.frombuffer(p, np.int32)) for t, p in zip(words_of, rows["places"], strict=True)]
     network.train([texts[i] for i in learned], y[learned])
-    gap = np.zeros((2, 3), np.int64)
-    z = np.array([network.margins(v := network.embeddings[np.concatenate([t, gap])].sum(1), np.arange(len(v)),
-                                  np.zeros(1, np.int64))[0] for t in texts])
+
+    def margin(found: np.ndarray, places: np.ndarray) -> float:
+        vectors = network.embeddings[found].sum(1)
+        vectors[0] = 0
+        return network.margins(vectors, np.append(places, [0, 0]), np.zeros(1, np.int64))[0]
+
+    z = np.array([margin(*t) for t in texts])
     judged = aside if aside.any() else ~aside
     network.thresholds[:] = best_threshold(z[judged], y[judged])
     for k in range(len(LANGUAGES)):
         own = judged & (group == k)
-        if y[own].sum() >= 20:
+        if y[own].sum() >= CALIBRATED:
             network.thresholds[k] = best_threshold(z[own], y[own])
     network.embeddings = network.embeddings.astype(np.float32)
     network.filters = [f.astype(np.float32) for f in network.filters]
     return network
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityNetwork:
+    """Fit on at most ``sample`` labelled documents (doc_id, toxic 0/1).
+
+    Only hashes of each text's distinct words and their places reach the driver. Every third document is kept from
+    training and used for the thresholds. A language with fewer than five
+    toxic texts takes the threshold of all. Without both classes, every text
+    scores alike and below ``DECISION``.
+    """
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, label, text in zip(batch["doc_id"], batch["label"], batch["text"], strict=True):
+                keys, spoken, places, starts = flatten([text])
+                yield pd.DataFrame({
+                    "doc_id": [doc_id], "label": [label], "group": language_groups(spoken, places, starts),
+                    "keys": [keys.astype(np.uint32).tobytes()], "places": [places[:-2].astype(np.int32).tobytes()]})
+
+    return fit_network(map_rows(labelled(docs, labels, "toxic", sample), extract,
+                    "doc_id long, label int, group int, keys binary, places binary").toPandas().sort_values("doc_id"))
+
+
 def score_toxicity(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
     """(doc_id, score) of every row: the probability that its whole text is toxic.
 
