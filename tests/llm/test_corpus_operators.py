@@ -17,7 +17,7 @@ from glyco.llm.components import connected_components
 from glyco.llm.decontaminate import find_leaks
 from glyco.llm.near_duplicates import near_duplicates
 from glyco.llm.tokens import DEFAULT_FILE, encoder
-from glyco.llm.word_pairs import feature_keys
+from glyco.llm.word_pairs import feature_keys, word_codes
 
 DOCS = "doc_id long, text string, lang string, component_id int"
 
@@ -230,7 +230,7 @@ def test_language_model_learns_pairs_of_words(spark):
     for ending in {language_model.word_key(w.encode()) & 31 for w in vocabulary}:
         own = counts[(counts["word"] & 31 == ending) & (model.classes(counts["word"].to_numpy()) >= 32)]
         rest = weights.get(int(feature_keys(before, np.array([ending]))[0]), 0)
-        more = [weights.get(int(k), 0) for k in feature_keys(np.repeat(before, len(own)), own["word"].to_numpy())]
+        more = [weights.get(int(k), 0) for k in feature_keys(np.repeat(before, len(own)), word_codes(own["word"].to_numpy(), 32))]
         shares = np.append(own["n"] + 1, 1) * 10 ** (rest + np.append(more, 0)) / model.class_sizes[32 + ending]
         assert shares.sum() == pytest.approx(1)
 
