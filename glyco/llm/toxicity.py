@@ -220,9 +220,10 @@ def fit_network(rows: pd.DataFrame) -> ToxicityNetwork:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityNetwork:
     """Fit on at most ``sample`` labelled documents (doc_id, toxic 0/1).
 
-    Only hashes of each text's distinct words and their places reach the driver. Every third document is kept from
-    training and used for the thresholds. A language with fewer than five
-    toxic texts takes the threshold of all. Without both classes, every text
+    Only hashes of each text's distinct words and their places reach the
+    driver. Every third document is kept from training and used for the
+    thresholds. A language with fewer than ``CALIBRATED`` toxic texts among
+    them takes the threshold of all. Without both classes, every text
     scores alike and below ``DECISION``.
     """
 
