@@ -6,10 +6,15 @@ from __future__ import annotations
 
 import math
 import statistics
+import time
 
 import pytest
 
+from glyco.operators.domain_models import DomainModel, score_with
+from glyco.operators.model_search import Search
+from glyco.operators.training import LogisticFit
 from glyco.plans import cohort_jobs, study_jobs
+from glyco.sources.model_table import DOMAINS
 
 
 def test_cv_stability_summarises_its_folds(spark, small_dir):
@@ -38,3 +43,22 @@ def test_holdout_evaluation_reports_on_the_held_out_split(spark, small_dir):
     assert 0.0 <= got["brier"] <= 0.25 and 0.0 <= got["ece"] <= 1.0
     for k in ("accuracy", "precision_1", "recall_1", "f1_1", "f1_macro"):
         assert 0.0 <= got[k] <= 1.0
+
+
+@pytest.mark.parametrize("study", ["cv_stability"])
+def test_folds_are_searched_one_after_another(spark, small_dir, monkeypatch, study):
+    running, most = [], []
+
+    def search(features, key, label):
+        running.append(1)
+        most.append(len(running))
+        time.sleep(0.2)
+        running.pop()
+        fit = LogisticFit(("age",), 0.0, (0.01,))
+        models = {d: DomainModel(d, ["age"], logistic=fit) for d in DOMAINS}
+        return Search({}, {}, models, score_with(features, models))
+
+    monkeypatch.setattr(study_jobs, "search_models", search)
+    monkeypatch.setattr(study_jobs.dm, "fit_stacker", lambda *_: LogisticFit(("lab_risk",), 0.0, (1.0,)))
+    assert getattr(study_jobs, study)(spark, small_dir).count() > 0
+    assert most == [1] * study_jobs.FOLDS
