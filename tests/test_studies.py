@@ -45,7 +45,7 @@ def test_holdout_evaluation_reports_on_the_held_out_split(spark, small_dir):
         assert 0.0 <= got[k] <= 1.0
 
 
-@pytest.mark.parametrize("study", ["cv_stability"])
+@pytest.mark.parametrize("study", ["cv_stability", "refit_ablation"])
 def test_folds_are_searched_one_after_another(spark, small_dir, monkeypatch, study):
     running, most = [], []
 
