@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from glyco.functions.features import DOMAIN_FEATURES
 from glyco.operators import model_search, splits
+from glyco.operators.boosting import counted_cells
 from glyco.operators.domain_models import DomainModel
 from glyco.operators.explain import interventional_shapley
 from glyco.operators.risk_attribution import _log_odds, risk_attribution
@@ -55,6 +56,18 @@ def test_logistic_models_fitted_together_are_optimal(spark):
         assert np.allclose(z.T @ slack + beta / c, 0, atol=1e-5)
 
 
+def test_cells_are_counted_once_for_all_folds(spark):
+    rows = [(i % 5, int(i % 3 == 0), float(i % 4), float(i % 2)) for i in range(600)]
+    df = spark.createDataFrame(rows, "fold int, y int, a double, b double")
+    folds, x, positives, negatives = counted_cells(df, "y", {"d": {"a": 8, "b": 4}}, {"d": ["a", "b"]})["d"]
+    assert folds.tolist() == [0, 1, 2, 3, 4]
+    assert sorted(x[:, 0].tolist()) == [0, 1, 2, 3]
+    for cell, p, n in zip(x, positives, negatives):
+        for k in folds:
+            own = [y for f, y, a, b in rows if f == k and (a, b) == tuple(cell)]
+            assert (p[k], n[k]) == (sum(own), len(own) - sum(own))
+
+
 @pytest.mark.parametrize("kind", ["logistic", "boosted"])
 def test_risk_attributions_are_near_enumeration(spark, kind):
     df, names, x, y = _features(spark)
