@@ -113,9 +113,15 @@ def patient_reports(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of the final risk of accepted submissions.
+
+    The histogram reads the risks twice, for its bounds and for its bins, so they
+    are written first. The filter comes after that: before, it would repeat the
+    assessment to find the status.
+    """
     from glyco.operators.metrics import risk_histogram
-    a = assessed_intake(spark, data_dir).filter(F.col("status") == "accepted")
-    return risk_histogram(a, "final_risk", "fused_risk", bins=20)
+    risks = materialize(assessed_intake(spark, data_dir).select("status", "final_risk", "fused_risk"), spark, "intake_risks")
+    return risk_histogram(risks.filter(F.col("status") == "accepted"), "final_risk", "fused_risk", bins=20)
 
 
 # --- batch write-back, audits and samples ------------------------------------

@@ -112,3 +112,17 @@ def test_a_second_scoring_run_adds_nothing(spark, small_dir):
     first = incremental.incremental_scoring(spark, small_dir).count()
     again = incremental.incremental_scoring(spark, small_dir)
     assert again.count() == first == again.select("submission_id").distinct().count() > 0
+
+
+def test_risk_distribution_assesses_each_submission_once(spark, small_dir, monkeypatch):
+    assessed = spark.sparkContext.accumulator(0)
+
+    def risk(i: int) -> float:
+        assessed.add(1)
+        return i / 100
+
+    rows = spark.range(100).select(F.lit("accepted").alias("status"), F.udf(risk, "double")("id").alias("final_risk"),
+                                   F.lit(0.5).alias("fused_risk"))
+    monkeypatch.setattr(intake_jobs, "assessed_intake", lambda *_: rows)
+    assert [r["n"] for r in intake_jobs.risk_distribution(spark, small_dir).orderBy("bin").collect()] == [5] * 20
+    assert assessed.value == 100
