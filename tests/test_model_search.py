@@ -11,8 +11,8 @@ from glyco.operators import model_search, splits
 from glyco.operators.boosting import counted_cells
 from glyco.operators.domain_models import DomainModel
 from glyco.operators.explain import interventional_shapley
-from glyco.operators.risk_attribution import _log_odds, risk_attribution
-from glyco.operators.tree_ensemble import BoostedPreset, fit_trees
+from glyco.operators.risk_attribution import _log_odds, risk_attribution, walked_log_odds
+from glyco.operators.tree_ensemble import BoostedPreset, TreeEnsemble, fit_trees
 from glyco.plans import intake_jobs, served_model_jobs
 from glyco.session import materialize, new_output_dir
 
@@ -87,6 +87,22 @@ def test_risk_attributions_are_near_enumeration(spark, kind):
     assert np.allclose(gap["base"] + gap["phi"], gap["risk"], atol=1e-9)
 
 
+def test_a_step_runs_only_the_trees_of_its_feature(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    y = (x[:, 0] + x[:, 1] > 0).astype(int)
+    model = DomainModel("d", list("abcd"), boosted=fit_trees(x, y, 1 - y, tuple("abcd"), BoostedPreset(30, 0.1, 1)))
+    walk, at, ran = [2, 0, 3, 1], np.tile(x[0], (300, 1)), []
+    expected = [_log_odds(model, at)]
+    for j in walk:
+        at[:, j] = x[:, j]
+        expected.append(_log_odds(model, at))
+    leaf_of = TreeEnsemble.leaf_of
+    monkeypatch.setattr(TreeEnsemble, "leaf_of", lambda self, t, rows: ran.append(len(rows)) or leaf_of(self, t, rows))
+    assert np.allclose(list(walked_log_odds(model, x[0], x, walk)), expected)
+    assert ran.count(300) == 30  # each tree asks for one feature
+
+
 def test_search_store_and_assessment(spark, small_dir, monkeypatch):
     found = []
     search = served_model_jobs.search_models
