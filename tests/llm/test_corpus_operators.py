@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from array import array
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -185,6 +187,18 @@ def test_classifiers_learn_and_take_odd_rows(spark, odd):
     assert toxicity.score_toxicity(odd, toxicity.fit_toxicity(docs, nothing)).where("score >= 0.7").count() == 0
 
 
+def test_fitting_toxicity_holds_few_copies_of_the_keys():
+    rng = np.random.default_rng(4)
+    words_of = rng.integers(0, 5000, (1200, 500, toxicity.KEYS), np.uint32)
+    rows = pd.DataFrame({"label": np.arange(1200) % 2, "group": 0, "keys": [w.tobytes() for w in words_of],
+                         "places": [np.arange(1, 9, dtype=np.int32).tobytes()] * 1200})
+    tracemalloc.start()
+    toxicity.fit_network(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * words_of.nbytes
+
+
 def test_languages(spark, odd):
     rows = [(i, prose(i, 40, "aeioulmn" if i % 2 else "krstzgwx"), "soft" if i % 2 else "hard", 1) for i in range(200)]
     docs = spark.createDataFrame(rows, DOCS)
