@@ -12,7 +12,7 @@ from glyco.operators.boosting import counted_cells
 from glyco.operators.domain_models import DomainModel
 from glyco.operators.explain import interventional_shapley
 from glyco.operators.risk_attribution import _log_odds, risk_attribution, walked_log_odds
-from glyco.operators.tree_ensemble import BoostedPreset, TreeEnsemble, fit_trees
+from glyco.operators.tree_ensemble import BoostedPreset, TreeEnsemble, fit_and_follow, fit_trees
 from glyco.plans import intake_jobs, served_model_jobs
 from glyco.session import materialize, new_output_dir
 
@@ -87,6 +87,37 @@ def test_risk_attributions_are_near_enumeration(spark, kind):
     assert np.allclose(gap["base"] + gap["phi"], gap["risk"], atol=1e-9)
 
 
+def test_features_with_few_combinations_are_summed_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    a = rng.integers(0, 20, 5000).astype(float)
+    x, y, summed, bincount = np.column_stack([a, a > 7, a % 3]), (rng.random(5000) < a / 20).astype(int), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda rows, *rest: summed.append(len(rows)) or bincount(rows, *rest))
+    fit_trees(x, y, 1 - y, tuple("abc"), BoostedPreset(10, 0.1, 2))
+    assert summed.count(5000) == 10 * (2 * 2 + 3)  # two sums a level and three for the leaves, not two for each feature
+
+
+def test_cells_without_rows_to_learn_from_only_follow():
+    rng = np.random.default_rng(7)
+    x = np.round(rng.normal(size=(600, 3)), 1)
+    y, used = (x[:, 0] > x[:, 1]).astype(int), np.arange(600) % 4 > 0
+    preset = BoostedPreset(20, 0.1, 3, 0.8)
+    alone = fit_trees(x[used], y[used], 1 - y[used], tuple("abc"), preset)
+    model, followed = fit_and_follow(x, y * used, (1 - y) * used, tuple("abc"), preset, (5, 20))
+    assert all(map(np.allclose, alone.parts(), model.parts()))
+    assert np.allclose(followed, alone.margins(x, (5, 20)))
+
+
+def test_log_odds_are_the_sums_of_the_leaves_reached():
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(500, 3)), 1)
+    y = (x[:, 0] > x[:, 1]).astype(int)
+    odd = np.vstack([x, [np.nan, 0, np.inf], [-np.inf, np.nan, 1]])
+    for depth in (1, 2, 4):
+        model = fit_trees(x, y, 1 - y, tuple("abc"), BoostedPreset(15, 0.1, depth))
+        reached = sum(model.leaves[t][model.leaf_of(t, odd)] for t in range(15))
+        assert np.allclose(model.margins(odd)[0], model.base + reached)
+
+
 def test_a_step_runs_only_the_trees_of_its_feature(monkeypatch):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 4))
