@@ -89,8 +89,8 @@ def test_risk_attributions_are_near_enumeration(spark, kind):
 
 def test_features_with_few_combinations_are_summed_together(monkeypatch):
     rng = np.random.default_rng(6)
-    a = rng.integers(0, 20, 5000).astype(float)
-    x, y, summed, bincount = np.column_stack([a, a > 7, a % 3]), (rng.random(5000) < a / 20).astype(int), [], np.bincount
+    a = rng.integers(0, 61, 5000).astype(float)  # no two of the features split the rows alike
+    x, y, summed, bincount = np.column_stack([a, a * 7 % 61, a * 11 % 61]), (rng.random(5000) < a / 61).astype(int), [], np.bincount
     monkeypatch.setattr(np, "bincount", lambda rows, *rest: summed.append(len(rows)) or bincount(rows, *rest))
     fit_trees(x, y, 1 - y, tuple("abc"), BoostedPreset(10, 0.1, 2))
     assert summed.count(5000) == 10 * (2 * 2 + 3)  # two sums a level and three for the leaves, not two for each feature
