@@ -96,6 +96,17 @@ def test_features_with_few_combinations_are_summed_together(monkeypatch):
     assert summed.count(5000) == 10 * (2 * 2 + 3)  # two sums a level and three for the leaves, not two for each feature
 
 
+def test_deep_levels_sum_only_the_smaller_half_of_each_node(monkeypatch):
+    rng = np.random.default_rng(6)
+    a = rng.integers(0, 61, 5000).astype(float)
+    x, y, summed, bincount = np.column_stack([a, a * 7 % 61, a * 11 % 61]), (rng.random(5000) < a / 61).astype(int), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda rows, *rest: summed.append(len(rows)) or bincount(rows, *rest))
+    model = fit_trees(x, y, 1 - y, tuple("abc"), BoostedPreset(10, 0.1, 4))
+    assert summed.count(5000) == 10 * (2 * 2 + 3)  # two levels and the leaves, not all four levels
+    for tree, covers in enumerate(model.covers):
+        assert np.array_equal(covers, bincount(model.leaf_of(tree, x), minlength=16))
+
+
 def test_cells_without_rows_to_learn_from_only_follow():
     rng = np.random.default_rng(7)
     x = np.round(rng.normal(size=(600, 3)), 1)
