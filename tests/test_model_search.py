@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from glyco.functions.features import DOMAIN_FEATURES
 from glyco.operators import model_search, splits
 from glyco.operators.boosting import counted_cells
-from glyco.operators.domain_models import DomainModel
+from glyco.operators.domain_models import DomainModel, score_with
 from glyco.operators.explain import interventional_shapley
 from glyco.operators.risk_attribution import _log_odds, risk_attribution, walked_log_odds
 from glyco.operators.tree_ensemble import BoostedPreset, TreeEnsemble, fit_and_follow, fit_trees
@@ -145,6 +145,16 @@ def test_a_step_runs_only_the_trees_of_its_feature(monkeypatch):
     assert ran.count(300) == 30  # each tree asks for one feature
 
 
+def test_a_new_session_can_score_with_boosted_models(spark):
+    x, session = np.arange(40.0)[:, None], spark.newSession()
+    session.conf.unset("glyco.library.shipped")
+    fitted = fit_trees(x, (x[:, 0] > 20).astype(int), (x[:, 0] <= 20).astype(int), ("age",), BoostedPreset(5, 0.1, 1))
+    scored = score_with(session.createDataFrame([(5.0,), (35.0,)], "age double"), {"lab": DomainModel("lab", ["age"], boosted=fitted)})
+    assert session.conf.get("glyco.library.shipped") == "true"  # workers can import what the models need
+    low, high = (r["lab_risk"] for r in scored.orderBy("age").collect())
+    assert low < 0.5 < high
+
+
 def test_search_store_and_assessment(spark, small_dir, monkeypatch):
     found = []
     search = served_model_jobs.search_models
