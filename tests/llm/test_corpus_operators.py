@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import tracemalloc
 from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,6 +20,7 @@ from glyco.llm import toxicity
 from glyco.llm.components import connected_components
 from glyco.llm.decontaminate import find_leaks
 from glyco.llm.near_duplicates import near_duplicates
+from glyco.llm.text import split_words, words
 from glyco.llm.tokens import DEFAULT_FILE, encoder
 from glyco.llm.word_pairs import feature_keys, word_codes
 
@@ -249,6 +252,29 @@ def test_language_model_learns_pairs_of_words(spark):
         assert shares.sum() == pytest.approx(1)
 
 
+def test_language_model_leaves_no_shuffle_files_behind(spark, odd):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        names = manager.getAllFiles().mkString("\n").split("\n")
+        return {name for name in names if os.path.basename(name).startswith("shuffle_")}
+
+    model, table = language_model.fit_language_model(odd)
+    before = shuffles()
+    assert language_model.score_texts(odd, model, table).collect()
+    deadline = time.monotonic() + 20
+    while (left := shuffles() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+
+
+def test_split_words_equals_words(odd):
+    texts = [r["text"] for r in odd.collect()] + ["\x0bÉ\x00A z\x0c\r", "AB  c\x1cd\xa0e"]
+    found, places, sizes = split_words(pa.array(texts))
+    assert [found[int(i)].as_py() for i in places] == [w for text in texts for w in words(text)]
+    assert sizes.tolist() == [len(words(text)) for text in texts]
+
+
 @pytest.mark.parametrize("job", [
     near_duplicates, packing.pack, quality_rules.judge, personal_data.find_personal_data,
     lambda d: find_leaks(d, d.withColumnRenamed("doc_id", "item_id")),
