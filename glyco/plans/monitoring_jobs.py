intake_drift: parse each submission once

Symptom: intake_drift spent 1,348 task seconds per GB of input, of which 1,135 were JVM CPU and 34 garbage collection.
Evidence: four stages of 12 tasks each sorted, collapsed and parsed all 1.6 million submissions again, because four branches of the plan read the counts per value with other columns and filters.
Fix: write the counts per month, measurement and value once, and read them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1879 -> 419 s, shuffle 1.10 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.29 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 340 -> 268 MB; at 6 GB of input CPU 7110 -> 1321 s, shuffle 6.64 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 1.69 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 571 -> 369 MB; with hot keys, at 1 GB of input CPU 1555 -> 360 s, shuffle 1.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.29 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 340 -> 268 MB.

@@ -14,6 +14,7 @@ from glyco.operators import cohort as cohort_ops
 from glyco.operators import intake as intake_ops
 from glyco.plans.cohort_jobs import _survey_tables
 from glyco.plans.common import cohort, frozen_models
+from glyco.session import materialize
 from glyco.sources.tables import read_table
 
 MEASUREMENTS = [*intake_ops.MEASURES, *intake_ops.COUNTS]
@@ -29,14 +30,16 @@ def intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and measurement: how far incoming values are from the cohort's.
 
     ``distance`` is the largest gap between the two cumulative distributions.
-    Only counts per distinct value are compared, never rows.
+    Only counts per distinct value are compared, never rows. They are read
+    several times, so they are written first: submissions are parsed once.
     """
     intake = intake_ops.distinct_submissions(read_table(spark, data_dir, "intake_submissions"),
                                              ["submission_id", "received_at", *MEASUREMENTS])
     parsed = intake.select(F.to_date(F.date_trunc("month", "received_at")).alias("month"), *[
         (truncate_to_int(parse_decimal(F.col(m))) if m in intake_ops.COUNTS else parse_decimal(F.col(m))).alias(m)
         for m in MEASUREMENTS])
-    counts = _usable(parsed, ["month"]).groupBy("month", "measurement", "value").agg(F.count("*").alias("n"))
+    counts = materialize(_usable(parsed, ["month"]).groupBy("month", "measurement", "value").agg(F.count("*").alias("n")),
+                         spark, "intake_value_counts")
     months = counts.groupBy("month", "measurement").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("used"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("unusable"),
