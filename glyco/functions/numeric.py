intake_drift: read a number from form text in one match

Symptom: after submissions were parsed only once, intake_drift still spent 325 task seconds per GB of input, most of them in the stage that parses form text.
Evidence: that stage took 20 of the task seconds at 0.09 GB; each value was trimmed by one expression, mapped to plain digits twice and matched by a second expression before the cast.
Fix: match the white space and the number with one expression and cast what it found. All readers of form text use it; which texts count as numbers stays the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1879 -> 419 s, shuffle 1.10 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.29 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 340 -> 268 MB; at 6 GB of input CPU 7110 -> 1321 s, shuffle 6.64 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 1.69 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 571 -> 369 MB; with hot keys, at 1 GB of input CPU 1555 -> 360 s, shuffle 1.11 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.29 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 340 -> 268 MB.

@@ -30,20 +30,15 @@ def _decimal_digit_table() -> tuple[str, str]:
 
 UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_table()
 
-# A plain decimal number: optional sign, digits, optional point and
-# fraction, optional exponent. Decimal commas, words and blanks do not match.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-
-
-def trim_space(c: Column) -> Column:
-    """Strip leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+# A plain decimal number between white space (Unicode spaces included): optional
+# sign, digits, optional point and fraction, optional exponent. Decimal commas,
+# words and blanks do not match.
+DECIMAL_PATTERN = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def parse_decimal(c: Column) -> Column:
     """Text to DOUBLE, or NULL when the text is not a plain decimal number."""
-    s = F.translate(trim_space(c), UNICODE_DIGITS, ASCII_DIGITS)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return F.regexp_extract(F.translate(c, UNICODE_DIGITS, ASCII_DIGITS), DECIMAL_PATTERN, 1).try_cast("double")
 
 
 def truncate_to_int(c: Column) -> Column:

@@ -21,13 +21,23 @@ MODELS = {
     ("112", 112.0), (" 98 ", 98.0), ("27.4", 27.4), ("27.", 27.0), ("-5", -5.0), ("+7", 7.0),
     ("1e3", 1000.0), ("2.5E-1", 0.25), ("١٣٠", 130.0), ("１２", 12.0),
     ("१२", 12.0), ("27,4", None), ("n/a", None), ("", None), (None, None), ("see notes", None),
-    ("nan", None), ("Infinity", None), (".5", None), ("1.2.3", None),
+    ("nan", None), ("Infinity", None), (".5", None), ("1.2.3", None), ("12\r\n", 12.0), ("\u00a0-1.5\u2028", -1.5),
+    ("1 2", None), ("1\n2", None), ("12d", None), ("0x1F", None), ("-", None), (" ", None), ("1e999", float("inf")),
 ])
 def test_parse_decimal(spark, text, value):
     got = spark.createDataFrame([(text,)], "s STRING").select(parse_decimal(F.col("s")).alias("v")).first()["v"]
     assert got == value
 
 
+def test_parse_decimal_reads_the_text_once(spark):
+    parsed = spark.createDataFrame([("1",)], "s STRING").select(parse_decimal(F.col("s")).alias("v"))
+    assert _plan(parsed).count("translate(") == 1
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _intake(spark, rows):
     cols = "submission_id BIGINT, gender STRING, email STRING, glucose STRING, insulin STRING, bmi STRING, " \
            "blood_pressure STRING, age STRING, pregnancies STRING"
