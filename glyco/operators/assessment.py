@@ -1,7 +1,7 @@
 """Full assessment of intake records: validate, score, fuse, adjust, band.
 
-The whole chain is a single narrow projection after the copy-collapsing
-aggregation: routing, three domain scores, mean fusion, dominant domain,
+The whole chain is a single narrow projection after the copies
+collapse: routing, three domain scores, mean fusion, dominant domain,
 clinical boosts, floors and band are column expressions, so the plan has
 no further shuffle and no Python worker at any scale.
 """

clean_intake: send numbers, not form text, through the shuffle

Symptom: at 0.09 GB of input, clean_intake wrote and read 115 MB of shuffle, 1.3 times what it reads.
Evidence: collapsing re-sent submissions shuffled six measurements as text, with a flag beside every column, and the text was parsed again for each of the two modes afterwards.
Fix: parse the text before copies collapse and derive the lenient fields from the strict ones; keep the first copy by row number, which drops copies inside each task and shuffles plain rows. All jobs over submissions collapse copies this way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1388 -> 421 s, shuffle 1.16 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 67 -> 20 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 7454 -> 1471 s, shuffle 6.96 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1316 -> 390 s, shuffle 1.14 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -1,13 +1,13 @@
 """Intake submissions: collapse re-delivered copies and parse form text.
 
-Rows that share a ``submission_id`` are copies of one upload, so a single
-aggregation on the key (with map-side partial aggregation) collapses them. Only the columns a job needs are carried through that shuffle: the
-free-text ``notes`` column never is unless asked for.
+Rows that share a ``submission_id`` are copies of one upload and collapse in a
+single shuffle by that key. Only the columns a job needs are carried through it:
+the free-text ``notes`` column never is unless asked for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyco.functions.numeric import parse_decimal, truncate_to_int
@@ -21,55 +21,50 @@ RECORD_FIELDS = ("gender", "email", *MEASURES, *COUNTS)
 def distinct_submissions(intake: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per submission_id, keeping ``columns`` (default: all).
 
-    Rows sharing a submission_id are copies of one upload; an aggregation
-    keyed on the id keeps one of them, partially aggregated before the
-    shuffle so a heavily re-sent id is collapsed map-side. Its ``first``
-    buffers are strings, so it plans as a sort aggregation, which spills
-    gracefully. A distinct over all kept columns (a hash aggregation) is
-    faster on its own, but it fuses with the long assessment and report
-    projections that follow into one generated function, and the report
-    jobs then ran about twice as slowly; keyed on the id, those
-    projections get code of their own.
+    Rows sharing a submission_id are copies of one upload; the first is kept.
+    Each task drops the copies that it has itself before the shuffle, so a
+    heavily re-sent id sends one row per task. Unlike the ``first`` buffers of
+    an aggregation, the rows cross the shuffle without a flag for every column.
     """
     cols = columns or intake.columns
     if "submission_id" not in cols:
         cols = ["submission_id", *cols]
-    return intake.select(*cols).dropDuplicates(["submission_id"])
+    copies = Window.partitionBy("submission_id").orderBy("submission_id")
+    return intake.select(*cols).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
-def lenient_fields() -> dict[str, Column]:
+def _numbers() -> dict[str, Column]:
+    """Measurements parsed from form text, NULL if unparsable; age and pregnancies truncate toward zero."""
+    return {m: parse_decimal(F.col(m)) for m in MEASURES} | {m: truncate_to_int(parse_decimal(F.col(m))) for m in COUNTS}
+
+
+def lenient_fields(numbers: dict[str, Column] | None = None) -> dict[str, Column]:
     """Typed intake fields: an unparsable number becomes 0.
 
     Age and pregnancies truncate toward zero; a male submitter (lower-cased,
-    untrimmed gender) has pregnancies forced to 0.
+    untrimmed gender) has pregnancies forced to 0. ``numbers`` are measurements
+    already parsed; by default the form text is.
     """
-    c = F.col
+    c, numbers = F.col, numbers or _numbers()
     out: dict[str, Column] = {"gender": c("gender"), "email": c("email")}
     for m in MEASURES:
-        out[m] = F.coalesce(parse_decimal(c(m)), F.lit(0.0))
+        out[m] = F.coalesce(numbers[m], F.lit(0.0))
     for m in COUNTS:
-        out[m] = F.coalesce(truncate_to_int(parse_decimal(c(m))), F.lit(0))
+        out[m] = F.coalesce(numbers[m], F.lit(0))
     out["pregnancies"] = F.when(is_male(c("gender")), F.lit(0)).otherwise(out["pregnancies"])
     return out
 
 
-def strict_fields() -> tuple[dict[str, Column], Column]:
-    """Typed fields and an ``ok`` flag: any unparsable measurement fails.
+def strict_fields() -> dict[str, Column]:
+    """Typed intake fields: an unparsable number stays NULL and fails the record.
 
     A blank pregnancies field means 0; other blanks fail. No gender fix.
     """
     c = F.col
-    out: dict[str, Column] = {"gender": c("gender"), "email": c("email")}
-    for m in MEASURES:
-        out[m] = parse_decimal(c(m))
-    out["age"] = truncate_to_int(parse_decimal(c("age")))
+    out: dict[str, Column] = {"gender": c("gender"), "email": c("email"), **_numbers()}
     preg_blank = F.coalesce(F.regexp_replace(c("pregnancies"), r"(?U)\s+", "") == "", F.lit(True))
-    out["pregnancies"] = F.when(preg_blank, F.lit(0)).otherwise(
-        truncate_to_int(parse_decimal(c("pregnancies"))))
-    ok = F.lit(True)
-    for m in (*MEASURES, *COUNTS):
-        ok = ok & out[m].isNotNull()
-    return out, ok
+    out["pregnancies"] = F.when(preg_blank, F.lit(0)).otherwise(out["pregnancies"])
+    return out
 
 
 def parse_lenient(intake: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -84,22 +79,22 @@ def parse_lenient(intake: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def clean_intake(intake: DataFrame) -> DataFrame:
-    """Both parse modes side by side: one row per (submission_id, mode)."""
-    base = distinct_submissions(intake, ["submission_id", *RECORD_FIELDS])
-    len_fields = lenient_fields()
-    strict, ok = strict_fields()
-
-    def fields(src: dict[str, Column]) -> list[Column]:
-        return [src["gender"], src["email"], *[src[m].cast("double") for m in MEASURES],
-                src["age"].cast("int"), src["pregnancies"].cast("int")]
-
-    names = ["gender", "email", *MEASURES, *COUNTS]
-    both = F.array(
-        F.struct(F.lit("lenient").alias("mode"), *[v.alias(n) for v, n in zip(fields(len_fields), names)],
-                 F.lit(True).alias("ok")),
-        F.struct(F.lit("strict").alias("mode"), *[v.alias(n) for v, n in zip(fields(strict), names)],
-                 ok.alias("ok")),
-    )
+    """Both parse modes side by side: one row per (submission_id, mode).
+
+    The text is parsed before copies collapse, so numbers cross the shuffle
+    instead of text. Lenient fields follow from the strict ones.
+    """
+    strict = strict_fields()
+    base = distinct_submissions(intake.select("submission_id", *[strict[f].alias(f) for f in RECORD_FIELDS]))
+    typed = {f: F.col(f) for f in RECORD_FIELDS}
+    ok = F.lit(True)
+    for m in (*MEASURES, *COUNTS):
+        ok = ok & typed[m].isNotNull()
+
+    def record(mode: str, fields: dict[str, Column], passed: Column) -> Column:
+        return F.struct(F.lit(mode).alias("mode"), *[fields[f].alias(f) for f in RECORD_FIELDS], passed.alias("ok"))
+
+    both = F.array(record("lenient", lenient_fields(typed), F.lit(True)), record("strict", typed, ok))
     return (base.select("submission_id", F.explode(both).alias("r"))
             .select("submission_id", "r.*"))
 

@@ -64,6 +64,29 @@ def test_lenient_and_strict_parsing(spark):
     assert not rows[(3, "strict")]["ok"]                      # 'n/a' pregnancies fails
 
 
+def test_numbers_cross_the_shuffle_that_collapses_copies(spark):
+    plan = _plan(intake.clean_intake(_intake(spark, [])))
+    assert "translate(" not in plan[:plan.index("Exchange")] and "translate(" in plan
+
+
+def test_each_task_collapses_its_copies_before_the_shuffle(spark):
+    # Made-up intake records: one id sent many times, a record without any text, another with odd text.
+    sent = [(7, "Male", None, "90", "1", "20", "70", "50", "3")] * 400
+    raw = _intake(spark, [*sent, (8, *[None] * 8), (9, "", "", " ", "-0", "1e999", "x", "3000000000", "\t")]).repartition(4)
+    distinct = intake.distinct_submissions(raw)
+    below = _plan(distinct).split("Exchange hashpartitioning(submission_id", 1)[1]
+    assert "WindowGroupLimit" in below
+    assert sorted(distinct.collect()) == sorted(raw.distinct().collect())
+    assert intake.distinct_submissions(raw, ["age"]).columns == ["submission_id", "age"]
+    rows = {(r["submission_id"], r["mode"]): tuple(r)[4:] for r in intake.clean_intake(raw).collect()}
+    assert rows == {
+        (7, "lenient"): (90.0, 1.0, 20.0, 70.0, 50, 0, True), (7, "strict"): (90.0, 1.0, 20.0, 70.0, 50, 3, True),
+        (8, "lenient"): (0.0, 0.0, 0.0, 0.0, 0, 0, True), (8, "strict"): (None, None, None, None, None, 0, False),
+        (9, "lenient"): (0.0, 0.0, float("inf"), 0.0, 0, 0, True), (9, "strict"): (None, 0.0, float("inf"), None, None, 0, False),
+    }
+    assert intake.clean_intake(_intake(spark, [])).count() == 0
+
+
 def _typed(spark, rows):
     cols = ("submission_id BIGINT, gender STRING, email STRING, glucose DOUBLE, insulin DOUBLE, bmi DOUBLE, "
             "blood_pressure DOUBLE, age INT, pregnancies INT")

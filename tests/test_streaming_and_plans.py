@@ -63,7 +63,7 @@ def test_batch_merge_is_idempotent(spark, small_dir):
 
 def test_assessment_plan_is_narrow(spark, small_dir):
     plan = intake_jobs.assessed_intake(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1          # only the copy-collapsing aggregation
+    assert plan.count("Exchange") == 1          # only to collapse copies
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
