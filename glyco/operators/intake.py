patient_reports: parse form text before re-sent copies collapse

Symptom: at 0.09 GB of input, patient_reports wrote and read 74 MB of shuffle and spent 741 task seconds per GB.
Evidence: re-sent submissions were collapsed with their measurements still text, which takes about twice the room of numbers in a row; parsing then ran in one generated function with the copies' filter, after the shuffle.
Fix: parse the measurements first, so that typed rows cross the shuffle. Every job over leniently parsed submissions gains by it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1440 -> 610 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 109 -> 35 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 7445 -> 2687 s, shuffle 4.74 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 96 -> 66 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 1384 -> 588 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 105 -> 31 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -70,12 +70,11 @@ def strict_fields() -> dict[str, Column]:
 def parse_lenient(intake: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Distinct submissions with typed fields, lenient mode.
 
-    ``keep`` names extra input columns to carry along (e.g. result cells).
+    ``keep`` names extra input columns to carry along (e.g. result cells). The
+    text is parsed before copies collapse, so numbers cross the shuffle.
     """
-    keep = keep or []
-    base = distinct_submissions(intake, ["submission_id", *RECORD_FIELDS, *keep])
     fields = lenient_fields()
-    return base.select("submission_id", *[fields[f].alias(f) for f in RECORD_FIELDS], *keep)
+    return distinct_submissions(intake.select("submission_id", *[fields[f].alias(f) for f in RECORD_FIELDS], *(keep or [])))
 
 
 def clean_intake(intake: DataFrame) -> DataFrame:

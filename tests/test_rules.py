@@ -65,8 +65,9 @@ def test_lenient_and_strict_parsing(spark):
 
 
 def test_numbers_cross_the_shuffle_that_collapses_copies(spark):
-    plan = _plan(intake.clean_intake(_intake(spark, [])))
-    assert "translate(" not in plan[:plan.index("Exchange")] and "translate(" in plan
+    for parse in (intake.clean_intake, intake.parse_lenient):
+        plan = _plan(parse(_intake(spark, [])))
+        assert "translate(" not in plan[:plan.index("Exchange")] and "translate(" in plan, parse
 
 
 def test_each_task_collapses_its_copies_before_the_shuffle(spark):
